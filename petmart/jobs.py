@@ -9,9 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from petmart.plans import marts, star
+from petmart.plans import integrity, marts, raw_quality, segments, shares, snowflake, star, trends
 from petmart.schema import DIM_BY_NAME
-from petmart.sinks.tables import work_dir
+from petmart.sinks.tables import fill_nulls, work_dir
 from petmart.sources.tables import read_star, read_table
 
 
@@ -71,3 +71,51 @@ def fact_sales(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def star_schema_build(spark: SparkSession, base_dir: str) -> DataFrame:
     return star.build_star(spark, read_table(spark, base_dir, "mock_data"), output_dir(spark, "star"))
+
+
+# ---------------------------------------------------------------- further reports
+
+def _inputs(spark: SparkSession, base_dir: str) -> marts.MartInputs:
+    return marts.MartInputs(read_star(spark, base_dir))
+
+
+def monthly_revenue_change(spark, base_dir): return trends.monthly_revenue_change(_inputs(spark, base_dir))
+def yearly_revenue_change(spark, base_dir): return trends.yearly_revenue_change(_inputs(spark, base_dir))
+def month_seasonality_index(spark, base_dir): return trends.month_seasonality_index(_inputs(spark, base_dir))
+def store_geo_rollup(spark, base_dir): return shares.store_geo_rollup(_inputs(spark, base_dir))
+def supplier_country_share(spark, base_dir): return shares.supplier_country_share(_inputs(spark, base_dir))
+def customer_country_share(spark, base_dir): return shares.customer_country_share(_inputs(spark, base_dir))
+def customer_geo_approx(spark, base_dir): return shares.customer_geo_approx(_inputs(spark, base_dir))
+def customer_rfm_segments(spark, base_dir): return segments.customer_rfm_segments(_inputs(spark, base_dir))
+def customer_spend_quantiles(spark, base_dir): return segments.customer_spend_quantiles(_inputs(spark, base_dir))
+def rating_extremes_topn(spark, base_dir): return segments.rating_extremes_topn(_inputs(spark, base_dir))
+def product_ratings_per_product(spark, base_dir): return segments.product_ratings_per_product(_inputs(spark, base_dir))
+def purchase_graph_edges(spark, base_dir): return segments.purchase_graph_edges(_inputs(spark, base_dir))
+def mart_revenue_coverage(spark, base_dir): return integrity.mart_revenue_coverage(_inputs(spark, base_dir))
+def fact_orphan_keys(spark, base_dir): return integrity.fact_orphan_keys(read_star(spark, base_dir))
+
+
+def star_key_uniqueness_check(spark, base_dir):
+    return integrity.star_key_uniqueness_check(read_star(spark, base_dir))
+
+
+def sink_null_fill(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The customer table as it would be published: NULLs replaced by type defaults."""
+    return fill_nulls(read_table(spark, base_dir, "star_customers"))
+
+
+def snowflake_country_dim(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the country table and the four rewritten dimensions; return the countries."""
+    return snowflake.snowflake_countries(spark, read_star(spark, base_dir), output_dir(spark, "snowflake"))
+
+
+# ---------------------------------------------------------------- raw quality
+
+def _raw(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "mock_data")
+
+
+def raw_quality_flags(spark, base_dir): return raw_quality.raw_quality_flags(_raw(spark, base_dir))
+def natural_key_conflicts(spark, base_dir): return raw_quality.natural_key_conflicts(_raw(spark, base_dir))
+def sale_date_parse_audit(spark, base_dir): return raw_quality.sale_date_parse_audit(_raw(spark, base_dir))
+def raw_duplicate_summary(spark, base_dir): return raw_quality.raw_duplicate_summary(_raw(spark, base_dir))
