@@ -119,3 +119,11 @@ def raw_quality_flags(spark, base_dir): return raw_quality.raw_quality_flags(_ra
 def natural_key_conflicts(spark, base_dir): return raw_quality.natural_key_conflicts(_raw(spark, base_dir))
 def sale_date_parse_audit(spark, base_dir): return raw_quality.sale_date_parse_audit(_raw(spark, base_dir))
 def raw_duplicate_summary(spark, base_dir): return raw_quality.raw_duplicate_summary(_raw(spark, base_dir))
+
+
+def customer_orders_from_raw(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw -> star -> report in one go: build the star from ``mock_data``, then
+    compute the average-order report over the written star."""
+    out = output_dir(spark, "star")
+    star.build_star(spark, read_table(spark, base_dir, "mock_data"), out)
+    return marts.report(star.read_built_star(spark, out), "rpt_customer_avg_order")

@@ -16,6 +16,7 @@ from petmart.operators.dedup import first_per_key
 from petmart.operators.lookup import DEFAULT_MAX_BROADCAST_ROWS, lookup_join
 from petmart.schema import DIMENSIONS, FACT_COLUMNS, DimSpec
 from petmart.sinks.tables import write_parquet
+from petmart.sources.tables import Star
 
 FACT_TABLE = "fact_sales"
 
@@ -96,3 +97,11 @@ def build_star(
         if r.row_count != r.distinct_keys:
             raise RuntimeError(f"surrogate key of {r.table_name} is not unique")
     return spark.createDataFrame(rows, "table_name string, row_count bigint, distinct_keys bigint")
+
+
+def read_built_star(spark: SparkSession, out_dir: str) -> Star:
+    """The six tables written by ``build_star`` in ``out_dir``."""
+    def t(name: str) -> DataFrame:
+        return spark.read.parquet(f"{out_dir}/{name}")
+
+    return Star(t(FACT_TABLE), *[t(spec.name) for spec in DIMENSIONS])
