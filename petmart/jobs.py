@@ -7,11 +7,14 @@ the written rows or a summary of them.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from petmart.plans import integrity, marts, raw_quality, segments, shares, snowflake, star, trends
-from petmart.schema import DIM_BY_NAME
+from petmart.schema import DIM_BY_NAME, RAW_SCHEMA
 from petmart.sinks.tables import fill_nulls, work_dir
+from petmart.sources import exports
 from petmart.sources.tables import read_star, read_table
 
 
@@ -127,3 +130,33 @@ def customer_orders_from_raw(spark: SparkSession, base_dir: str) -> DataFrame:
     out = output_dir(spark, "star")
     star.build_star(spark, read_table(spark, base_dir, "mock_data"), out)
     return marts.report(star.read_built_star(spark, out), "rpt_customer_avg_order")
+
+
+# ---------------------------------------------------------------- CSV exports
+
+def _deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "mock_csv")
+
+
+def new_run_dir(spark: SparkSession, job: str) -> str:
+    """A fresh folder for one run of ``job`` under the shared work folder."""
+    return f"{output_dir(spark, job)}/run-{uuid.uuid4().hex}"
+
+
+def csv_export_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load the deliveries of ``mock_csv`` into a new raw table; return its rows."""
+    target = new_run_dir(spark, "csv_export_load")
+    exports.load_exports(spark, _deliveries(spark, base_dir), target)
+    loaded = exports.loaded_raw(spark, target)
+    if loaded is None:
+        return spark.createDataFrame([], RAW_SCHEMA.add("file_name", "string"))
+    return loaded
+
+
+def csv_export_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
+    return exports.export_inventory(_deliveries(spark, base_dir))
+
+
+def csv_bad_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    files = exports.earliest_deliveries(_deliveries(spark, base_dir))
+    return exports.bad_records(exports.classify(exports.split_records(files)))
