@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from petmart.plans import integrity, marts, raw_quality, segments, shares, snowflake, star, trends
 from petmart.schema import DIM_BY_NAME, RAW_SCHEMA
+from petmart.sinks import shapes
 from petmart.sinks.tables import fill_nulls, work_dir
 from petmart.sources import exports
 from petmart.sources.tables import read_star, read_table
@@ -160,3 +161,30 @@ def csv_export_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
 def csv_bad_records(spark: SparkSession, base_dir: str) -> DataFrame:
     files = exports.earliest_deliveries(_deliveries(spark, base_dir))
     return exports.bad_records(exports.classify(exports.split_records(files)))
+
+
+# ---------------------------------------------------------------- report store shapes
+
+def marts_document_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each report as a folder of JSON documents; returns (collection, documents)."""
+    out = output_dir(spark, "documents")
+    rows = [(name, shapes.write_documents(df, f"{out}/{name}"))
+            for name, df in marts.build_all(read_star(spark, base_dir)).items()]
+    return spark.createDataFrame(rows, "collection string, documents bigint")
+
+
+def marts_keyvalue_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every report row as a unique key and JSON value; returns (report_name, entries)."""
+    reports = marts.build_all(read_star(spark, base_dir))
+    keyed = {n: (df, list(marts.REPORT_BY_NAME[n].row_key)) for n, df in reports.items()}
+    return shapes.write_key_values(spark, keyed, output_dir(spark, "keyvalue"))
+
+
+def marts_wide_column_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each report clustered by its sort key; returns (report_name, rows, partitions)."""
+    out = output_dir(spark, "widecolumn")
+    rows = []
+    for name, df in marts.build_all(read_star(spark, base_dir)).items():
+        key = list(marts.REPORT_BY_NAME[name].sort_key)
+        rows.append((name, *shapes.write_wide_column(df, f"{out}/{name}", key)))
+    return spark.createDataFrame(rows, "report_name string, rows bigint, partitions bigint")

@@ -264,30 +264,40 @@ def rpt_supplier_countries(inp: MartInputs) -> DataFrame:
 
 @dataclass(frozen=True)
 class Report:
+    """A report: its table name, builder, physical sort key and grouping key.
+
+    ``group_key`` names the columns that identify one row of the report.
+    """
+
     name: str
     build: Callable[[MartInputs], DataFrame]
     sort_key: tuple[str, ...]
+    group_key: tuple[str, ...] = ()
+
+    @property
+    def row_key(self) -> tuple[str, ...]:
+        return self.group_key or self.sort_key
 
 
 REPORTS: tuple[Report, ...] = (
     Report("rpt_product_top10", rpt_product_top10, ("product",)),
     Report("rpt_product_by_category", rpt_product_by_category, ("category",)),
-    Report("rpt_product_ratings", rpt_product_ratings, ("product",)),
-    Report("rpt_customer_top10", rpt_customer_top10, ("customer_nk",)),
+    Report("rpt_product_ratings", rpt_product_ratings, ("product",), ("product", "category")),
+    Report("rpt_customer_top10", rpt_customer_top10, ("customer_nk",), ("customer_nk", "fname", "lname")),
     Report("rpt_customer_geo", rpt_customer_geo, ("country",)),
-    Report("rpt_customer_avg_order", rpt_customer_avg_order, ("customer_nk",)),
+    Report("rpt_customer_avg_order", rpt_customer_avg_order, ("customer_nk",), ("customer_nk", "fname", "lname")),
     Report("rpt_time_monthly", rpt_time_monthly, ("yr", "mn")),
     Report("rpt_time_yearly", rpt_time_yearly, ("yr",)),
     Report("rpt_time_avg_basket", rpt_time_avg_basket, ("yr", "mn")),
     Report("rpt_store_top5", rpt_store_top5, ("store",)),
-    Report("rpt_store_geo", rpt_store_geo, ("country", "city")),
+    Report("rpt_store_geo", rpt_store_geo, ("country", "city"), ("city", "country")),
     Report("rpt_store_avg_check", rpt_store_avg_check, ("store",)),
     Report("rpt_supplier_top5", rpt_supplier_top5, ("supplier",)),
     Report("rpt_supplier_avg_price", rpt_supplier_avg_price, ("supplier",)),
     Report("rpt_supplier_countries", rpt_supplier_countries, ("supplier_country",)),
-    Report("rpt_quality_extremes", rpt_quality_extremes, ("product",)),
+    Report("rpt_quality_extremes", rpt_quality_extremes, ("product",), ("product", "category")),
     Report("rpt_quality_corr", rpt_quality_corr, ("product",)),
-    Report("rpt_quality_reviews", rpt_quality_reviews, ("product",)),
+    Report("rpt_quality_reviews", rpt_quality_reviews, ("product",), ("product", "category")),
 )
 REPORT_BY_NAME: dict[str, Report] = {r.name: r for r in REPORTS}
 
