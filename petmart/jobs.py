@@ -11,7 +11,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from petmart.plans import integrity, marts, raw_quality, segments, shares, snowflake, star, trends
+from petmart.plans import integrity, marts, merge, raw_quality, refresh, segments, shares, snowflake, star, trends
 from petmart.schema import DIM_BY_NAME, RAW_SCHEMA
 from petmart.sinks import shapes
 from petmart.sinks.tables import fill_nulls, work_dir
@@ -188,3 +188,24 @@ def marts_wide_column_export(spark: SparkSession, base_dir: str) -> DataFrame:
         key = list(marts.REPORT_BY_NAME[name].sort_key)
         rows.append((name, *shapes.write_wide_column(df, f"{out}/{name}", key)))
     return spark.createDataFrame(rows, "report_name string, rows bigint, partitions bigint")
+
+
+# ---------------------------------------------------------------- whole runs
+
+def sales_refresh_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load the exports of ``mock_csv``, build the star from them, build the marts."""
+    return refresh.run_refresh(spark, _deliveries(spark, base_dir), new_run_dir(spark, "sales_refresh_run"))
+
+
+def star_incremental_merge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Build the star from ``mock_data``, then merge the loaded exports into it.
+
+    Returns (table_name, row_count, distinct_keys) of the merged star.
+    """
+    run = new_run_dir(spark, "star_incremental_merge")
+    star.build_star(spark, read_table(spark, base_dir, "mock_data"), f"{run}/star")
+    exports.load_exports(spark, _deliveries(spark, base_dir), f"{run}/load")
+    batch = exports.loaded_raw(spark, f"{run}/load")
+    if batch is None:
+        return star.summarize(spark, f"{run}/star")
+    return merge.merge_into_star(spark, f"{run}/star", batch)

@@ -78,18 +78,23 @@ def build_star(
     key repeats, which would mean a hash collision.
     """
     dims = {spec.name: write_dim(spark, raw, spec, out_dir) for spec in DIMENSIONS}
-    fact_path = f"{out_dir}/{FACT_TABLE}"
-    write_parquet(build_fact(raw, dims, max_broadcast_rows), fact_path)
-    written = dict(dims)
-    written[FACT_TABLE] = spark.read.parquet(fact_path)
+    write_parquet(build_fact(raw, dims, max_broadcast_rows), f"{out_dir}/{FACT_TABLE}")
+    return summarize(spark, out_dir)
+
+
+def summarize(spark: SparkSession, out_dir: str) -> DataFrame:
+    """(table_name, row_count, distinct_keys) of the six written tables.
+
+    Raises when a surrogate key repeats, which would mean a hash collision.
+    """
     keys = {spec.name: spec.key_col for spec in DIMENSIONS}
     keys[FACT_TABLE] = "fact_id"
     summary = None
-    for name, df in written.items():
-        part = df.agg(
+    for name, key in keys.items():
+        part = spark.read.parquet(f"{out_dir}/{name}").agg(
             F.lit(name).alias("table_name"),
             F.count(F.lit(1)).alias("row_count"),
-            F.countDistinct(keys[name]).alias("distinct_keys"),
+            F.countDistinct(key).alias("distinct_keys"),
         )
         summary = part if summary is None else summary.unionByName(part)
     rows = summary.collect()
