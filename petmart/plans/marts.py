@@ -12,6 +12,7 @@ Means are exact: sums are kept as unscaled integers and rounded half up once.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -313,15 +314,21 @@ def build_all(star: Star) -> dict[str, DataFrame]:
     return {r.name: r.build(inp) for r in REPORTS}
 
 
-def build_marts(spark: SparkSession, star: Star, out_dir: str) -> DataFrame:
+def build_marts(spark: SparkSession, star: Star, out_dir: str, parallel_jobs: int = 6) -> DataFrame:
     """Write the eighteen reports, NULLs filled, each clustered by its sort key.
 
-    Each table replaces earlier contents of ``<out_dir>/<report name>``.
+    Each table replaces earlier contents of ``<out_dir>/<report name>``. The
+    reports share one checkpointed set of fact totals and are independent of
+    each other, so up to ``parallel_jobs`` of them are written at once.
     Returns (report_name, row_count) with the rows written.
     """
-    counts = []
-    for name, df in build_all(star).items():
+    reports = build_all(star)
+
+    def write(name: str) -> tuple[str, int]:
         path = f"{out_dir}/{name}"
-        write_parquet(fill_nulls(df), path, list(REPORT_BY_NAME[name].sort_key))
-        counts.append((name, spark.read.parquet(path).count()))
+        write_parquet(fill_nulls(reports[name]), path, list(REPORT_BY_NAME[name].sort_key))
+        return name, spark.read.parquet(path).count()
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
+        counts = list(pool.map(write, reports))
     return spark.createDataFrame(counts, "report_name string, row_count bigint")

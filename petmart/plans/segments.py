@@ -31,6 +31,8 @@ def customer_rfm_segments(inp: MartInputs) -> DataFrame:
         F.sum("revenue_sum").cast(MONEY).alias("monetary"),
     )
     c = attach_row(c, as_of).withColumn("recency_days", F.datediff("_as_of", "_last").cast("int"))
+    # one row per customer, read by the three rank passes below
+    c = c.select("customer_nk", "recency_days", "frequency", "monetary").checkpoint(eager=True)
     # worse = longer since the last sale, fewer sales, less money
     c = count_before(c, "recency_days", descending=True, out_col="_r_before")
     c = count_before(c, "frequency", out_col="_f_before")

@@ -8,6 +8,8 @@ row can only point to a dimension row that was published.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,7 +79,9 @@ def build_star(
     Returns rows (table_name, row_count, distinct_keys). Raises when a surrogate
     key repeats, which would mean a hash collision.
     """
-    dims = {spec.name: write_dim(spark, raw, spec, out_dir) for spec in DIMENSIONS}
+    with ThreadPoolExecutor(max_workers=len(DIMENSIONS)) as pool:
+        written = pool.map(lambda spec: write_dim(spark, raw, spec, out_dir), DIMENSIONS)
+        dims = {spec.name: df for spec, df in zip(DIMENSIONS, written)}
     write_parquet(build_fact(raw, dims, max_broadcast_rows), f"{out_dir}/{FACT_TABLE}")
     return summarize(spark, out_dir)
 
