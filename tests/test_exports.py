@@ -100,3 +100,22 @@ def test_stopped_run_leaves_nothing_visible(spark, sf01):
     done = exports.load_exports(spark, files, target)
     assert exports.loaded_raw(spark, target).count() == done["good"]
     assert set(RAW_SCHEMA.fieldNames()) <= set(exports.loaded_raw(spark, target).columns)
+
+
+def test_csv_files_read_with_spark_source(spark):
+    import os
+
+    from petmart.sources.csv_files import read_sales_csv, split_good_bad
+
+    row = ["5", "Ann", "Ö'Neil, Jr."] + [""] * 47
+    row[38] = '"two\nlines ""quoted"""'
+    row[2] = '"Ö\'Neil, Jr."'
+    d = tempfile.mkdtemp(prefix="csv-")
+    # made-up export file for the test
+    with open(os.path.join(d, "a.csv"), "w", encoding="utf-8") as f:
+        f.write(",".join(RAW_COLUMNS) + "\n" + ",".join(row) + "\n" + "6,A,B,thirty" + "," * 46 + "\n")
+    cached = read_sales_csv(spark, d).cache()
+    good, bad = split_good_bad(cached)
+    g = good.collect()
+    assert len(g) == 1 and g[0].customer_last_name == "Ö'Neil, Jr." and g[0].product_description == 'two\nlines "quoted"'
+    assert g[0].customer_age is None and bad.count() == 1

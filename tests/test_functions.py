@@ -88,3 +88,20 @@ def test_count_before_equals_brute_force(spark):
         for i, v in enumerate(vals):
             want = None if v is None else sum(1 for w in vals if w is not None and (w > v if desc else w < v))
             assert got[i] == want
+
+
+def test_dense_key_equals_global_row_number(spark):
+    import random
+
+    from pyspark.sql import Window
+
+    from petmart.operators.dense import dense_key
+
+    rnd = random.Random(3)
+    keys = list({rnd.randrange(10_000) for _ in range(3000)}) + [None]
+    df = spark.createDataFrame([(k, str(k)) for k in keys], "k int, s string")
+    for parts in (1, 4, 13):
+        got = {r.k: r.dense_id for r in dense_key(df, ["k"], partitions=parts).collect()}
+        w = Window.orderBy(F.asc_nulls_first("k"))
+        want = {r.k: r.n for r in df.select("k", F.row_number().over(w).alias("n")).collect()}
+        assert got == want
