@@ -209,3 +209,6 @@ def star_incremental_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     if batch is None:
         return star.summarize(spark, f"{run}/star")
     return merge.merge_into_star(spark, f"{run}/star", batch)
+
+
+def category_monthly_revenue(spark, base_dir): return trends.category_monthly_revenue(_inputs(spark, base_dir))

@@ -70,3 +70,25 @@ def month_seasonality_index(inp: MartInputs) -> DataFrame:
         "mn", "months_present", "avg_month_revenue",
         safe_ratio("avg_month_revenue", "_overall").alias("seasonality_index"),
     )
+
+
+def category_monthly_revenue(inp: MartInputs) -> DataFrame:
+    """Revenue, units and sales per product category and calendar month.
+
+    Facts are reduced per (product_key, year, month) before meeting the product
+    dimension, so a product that holds a large share of the sales reaches the
+    join as one row per month. Facts with a NULL or unmatched product key are
+    left out, as in the product mart; NULL dates form the NULL month.
+    """
+    f = inp.star.facts
+    per = f.groupBy(
+        "product_key", F.year("sale_date").alias("yr"), F.month("sale_date").alias("mn")
+    ).agg(
+        F.sum("revenue").alias("_rev"), F.sum("qty").alias("_qty"), F.count(F.lit(1)).alias("_n")
+    )
+    p = inp.star.products.select("product_key", "category")
+    return per.join(p, "product_key").groupBy("category", "yr", "mn").agg(
+        F.sum("_rev").cast(MONEY).alias("category_revenue"),
+        F.sum("_qty").cast("bigint").alias("units_sold"),
+        F.sum("_n").cast("bigint").alias("sales"),
+    )
