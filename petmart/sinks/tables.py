@@ -55,7 +55,11 @@ def work_dir(spark: SparkSession) -> str:
     Jobs write intermediate and published tables under it. It must be set,
     because a folder local to one machine is not visible to all executors.
     """
-    d = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    d = spark.sparkContext.getCheckpointDir()
     if not d:
-        raise ValueError("spark.checkpoint.dir is not set; set it to a folder shared by the cluster")
+        d = spark.conf.get("spark.checkpoint.dir", None)
+        if not d:
+            raise ValueError("spark.checkpoint.dir is not set; set it to a folder shared by the cluster")
+        # checkpoint() reads the context's folder, so apply the session setting to it
+        spark.sparkContext.setCheckpointDir(d)
     return d.rstrip("/")
