@@ -7,18 +7,29 @@ the written rows or a summary of them.
 
 from __future__ import annotations
 
+import functools
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from petmart.plans import integrity, marts, merge, raw_quality, refresh, segments, shares, snowflake, star, trends
 from petmart.schema import DIM_BY_NAME, RAW_SCHEMA
 from petmart.sinks import shapes
-from petmart.sinks.tables import fill_nulls, work_dir
+from petmart.sinks.tables import ensure_checkpoint_dir, fill_nulls, work_dir
 from petmart.sources import exports
 from petmart.sources.tables import read_star, read_table
 
 
+def job(fn: Callable[[SparkSession, str], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+    """Mark an entry point: it gets a checkpoint folder before it runs."""
+    @functools.wraps(fn)
+    def run(spark: SparkSession, base_dir: str) -> DataFrame:
+        ensure_checkpoint_dir(spark)
+        return fn(spark, base_dir)
+    return run
+
+
 def output_dir(spark: SparkSession, job: str) -> str:
     return f"{work_dir(spark)}/petmart/{job}"
 
@@ -27,26 +38,45 @@ def _report(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return marts.report(read_star(spark, base_dir), name)
 
 
+@job
 def rpt_product_top10(spark, base_dir): return _report(spark, base_dir, "rpt_product_top10")
+@job
 def rpt_product_by_category(spark, base_dir): return _report(spark, base_dir, "rpt_product_by_category")
+@job
 def rpt_product_ratings(spark, base_dir): return _report(spark, base_dir, "rpt_product_ratings")
+@job
 def rpt_customer_top10(spark, base_dir): return _report(spark, base_dir, "rpt_customer_top10")
+@job
 def rpt_customer_geo(spark, base_dir): return _report(spark, base_dir, "rpt_customer_geo")
+@job
 def rpt_customer_avg_order(spark, base_dir): return _report(spark, base_dir, "rpt_customer_avg_order")
+@job
 def rpt_time_monthly(spark, base_dir): return _report(spark, base_dir, "rpt_time_monthly")
+@job
 def rpt_time_yearly(spark, base_dir): return _report(spark, base_dir, "rpt_time_yearly")
+@job
 def rpt_time_avg_basket(spark, base_dir): return _report(spark, base_dir, "rpt_time_avg_basket")
+@job
 def rpt_store_top5(spark, base_dir): return _report(spark, base_dir, "rpt_store_top5")
+@job
 def rpt_store_geo(spark, base_dir): return _report(spark, base_dir, "rpt_store_geo")
+@job
 def rpt_store_avg_check(spark, base_dir): return _report(spark, base_dir, "rpt_store_avg_check")
+@job
 def rpt_supplier_top5(spark, base_dir): return _report(spark, base_dir, "rpt_supplier_top5")
+@job
 def rpt_supplier_avg_price(spark, base_dir): return _report(spark, base_dir, "rpt_supplier_avg_price")
+@job
 def rpt_supplier_countries(spark, base_dir): return _report(spark, base_dir, "rpt_supplier_countries")
+@job
 def rpt_quality_extremes(spark, base_dir): return _report(spark, base_dir, "rpt_quality_extremes")
+@job
 def rpt_quality_corr(spark, base_dir): return _report(spark, base_dir, "rpt_quality_corr")
+@job
 def rpt_quality_reviews(spark, base_dir): return _report(spark, base_dir, "rpt_quality_reviews")
 
 
+@job
 def marts_build(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whole star -> marts job over the star tables in ``base_dir``."""
     return marts.build_marts(spark, read_star(spark, base_dir), output_dir(spark, "marts"))
@@ -59,13 +89,19 @@ def _dim(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return star.write_dim(spark, raw, DIM_BY_NAME[name], output_dir(spark, "star"))
 
 
+@job
 def dim_customers(spark, base_dir): return _dim(spark, base_dir, "dim_customers")
+@job
 def dim_sellers(spark, base_dir): return _dim(spark, base_dir, "dim_sellers")
+@job
 def dim_products(spark, base_dir): return _dim(spark, base_dir, "dim_products")
+@job
 def dim_stores(spark, base_dir): return _dim(spark, base_dir, "dim_stores")
+@job
 def dim_suppliers(spark, base_dir): return _dim(spark, base_dir, "dim_suppliers")
 
 
+@job
 def fact_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build the star from mock_data and return the written fact table."""
     out = output_dir(spark, "star")
@@ -73,6 +109,7 @@ def fact_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/{star.FACT_TABLE}")
 
 
+@job
 def star_schema_build(spark: SparkSession, base_dir: str) -> DataFrame:
     return star.build_star(spark, read_table(spark, base_dir, "mock_data"), output_dir(spark, "star"))
 
@@ -83,31 +120,48 @@ def _inputs(spark: SparkSession, base_dir: str) -> marts.MartInputs:
     return marts.MartInputs(read_star(spark, base_dir))
 
 
+@job
 def monthly_revenue_change(spark, base_dir): return trends.monthly_revenue_change(_inputs(spark, base_dir))
+@job
 def yearly_revenue_change(spark, base_dir): return trends.yearly_revenue_change(_inputs(spark, base_dir))
+@job
 def month_seasonality_index(spark, base_dir): return trends.month_seasonality_index(_inputs(spark, base_dir))
+@job
 def store_geo_rollup(spark, base_dir): return shares.store_geo_rollup(_inputs(spark, base_dir))
+@job
 def supplier_country_share(spark, base_dir): return shares.supplier_country_share(_inputs(spark, base_dir))
+@job
 def customer_country_share(spark, base_dir): return shares.customer_country_share(_inputs(spark, base_dir))
+@job
 def customer_geo_approx(spark, base_dir): return shares.customer_geo_approx(_inputs(spark, base_dir))
+@job
 def customer_rfm_segments(spark, base_dir): return segments.customer_rfm_segments(_inputs(spark, base_dir))
+@job
 def customer_spend_quantiles(spark, base_dir): return segments.customer_spend_quantiles(_inputs(spark, base_dir))
+@job
 def rating_extremes_topn(spark, base_dir): return segments.rating_extremes_topn(_inputs(spark, base_dir))
+@job
 def product_ratings_per_product(spark, base_dir): return segments.product_ratings_per_product(_inputs(spark, base_dir))
+@job
 def purchase_graph_edges(spark, base_dir): return segments.purchase_graph_edges(_inputs(spark, base_dir))
+@job
 def mart_revenue_coverage(spark, base_dir): return integrity.mart_revenue_coverage(_inputs(spark, base_dir))
+@job
 def fact_orphan_keys(spark, base_dir): return integrity.fact_orphan_keys(read_star(spark, base_dir))
 
 
+@job
 def star_key_uniqueness_check(spark, base_dir):
     return integrity.star_key_uniqueness_check(read_star(spark, base_dir))
 
 
+@job
 def sink_null_fill(spark: SparkSession, base_dir: str) -> DataFrame:
     """The customer table as it would be published: NULLs replaced by type defaults."""
     return fill_nulls(read_table(spark, base_dir, "star_customers"))
 
 
+@job
 def snowflake_country_dim(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the country table and the four rewritten dimensions; return the countries."""
     return snowflake.snowflake_countries(spark, read_star(spark, base_dir), output_dir(spark, "snowflake"))
@@ -119,12 +173,17 @@ def _raw(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "mock_data")
 
 
+@job
 def raw_quality_flags(spark, base_dir): return raw_quality.raw_quality_flags(_raw(spark, base_dir))
+@job
 def natural_key_conflicts(spark, base_dir): return raw_quality.natural_key_conflicts(_raw(spark, base_dir))
+@job
 def sale_date_parse_audit(spark, base_dir): return raw_quality.sale_date_parse_audit(_raw(spark, base_dir))
+@job
 def raw_duplicate_summary(spark, base_dir): return raw_quality.raw_duplicate_summary(_raw(spark, base_dir))
 
 
+@job
 def customer_orders_from_raw(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw -> star -> report in one go: build the star from ``mock_data``, then
     compute the average-order report over the written star."""
@@ -144,6 +203,7 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{output_dir(spark, job)}/run-{uuid.uuid4().hex}"
 
 
+@job
 def csv_export_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load the deliveries of ``mock_csv`` into a new raw table; return its rows."""
     target = new_run_dir(spark, "csv_export_load")
@@ -154,10 +214,12 @@ def csv_export_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return loaded
 
 
+@job
 def csv_export_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
     return exports.export_inventory(_deliveries(spark, base_dir))
 
 
+@job
 def csv_bad_records(spark: SparkSession, base_dir: str) -> DataFrame:
     files = exports.earliest_deliveries(_deliveries(spark, base_dir))
     return exports.bad_records(exports.classify(exports.split_records(files)))
@@ -165,6 +227,7 @@ def csv_bad_records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- report store shapes
 
+@job
 def marts_document_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each report as a folder of JSON documents; returns (collection, documents)."""
     out = output_dir(spark, "documents")
@@ -173,6 +236,7 @@ def marts_document_export(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "collection string, documents bigint")
 
 
+@job
 def marts_keyvalue_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every report row as a unique key and JSON value; returns (report_name, entries)."""
     reports = marts.build_all(read_star(spark, base_dir))
@@ -180,6 +244,7 @@ def marts_keyvalue_export(spark: SparkSession, base_dir: str) -> DataFrame:
     return shapes.write_key_values(spark, keyed, output_dir(spark, "keyvalue"))
 
 
+@job
 def marts_wide_column_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each report clustered by its sort key; returns (report_name, rows, partitions)."""
     out = output_dir(spark, "widecolumn")
@@ -192,11 +257,13 @@ def marts_wide_column_export(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- whole runs
 
+@job
 def sales_refresh_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load the exports of ``mock_csv``, build the star from them, build the marts."""
     return refresh.run_refresh(spark, _deliveries(spark, base_dir), new_run_dir(spark, "sales_refresh_run"))
 
 
+@job
 def star_incremental_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build the star from ``mock_data``, then merge the loaded exports into it.
 
@@ -211,4 +278,5 @@ def star_incremental_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     return merge.merge_into_star(spark, f"{run}/star", batch)
 
 
+@job
 def category_monthly_revenue(spark, base_dir): return trends.category_monthly_revenue(_inputs(spark, base_dir))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -49,17 +51,30 @@ def write_parquet(df: DataFrame, path: str, cluster_by: list[str] | None = None)
     df.write.mode("overwrite").parquet(path)
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make sure ``checkpoint()`` has a folder.
+
+    The session's setting (``spark.checkpoint.dir``) is used when present. Only
+    when none is named and Spark runs in local mode, where one machine's
+    temporary folder is seen by every task, a new temporary folder is taken.
+    On a cluster a missing setting is an error.
+    """
+    if spark.sparkContext.getCheckpointDir():
+        return
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    if named:
+        spark.sparkContext.setCheckpointDir(named)
+    elif spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="petmart-ckpt-"))
+    else:
+        raise ValueError("spark.checkpoint.dir is not set; set it to a folder shared by the cluster")
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder the session names in ``spark.checkpoint.dir``.
 
     Jobs write intermediate and published tables under it. It must be set,
     because a folder local to one machine is not visible to all executors.
     """
-    d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        d = spark.conf.get("spark.checkpoint.dir", None)
-        if not d:
-            raise ValueError("spark.checkpoint.dir is not set; set it to a folder shared by the cluster")
-        # checkpoint() reads the context's folder, so apply the session setting to it
-        spark.sparkContext.setCheckpointDir(d)
-    return d.rstrip("/")
+    ensure_checkpoint_dir(spark)
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
