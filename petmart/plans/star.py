@@ -8,9 +8,10 @@ row can only point to a dimension row that was published.
 
 from __future__ import annotations
 
+import logging
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from petmart.functions import null_safe_hash, parse_sale_date
@@ -22,6 +23,8 @@ from petmart.sources.tables import Star
 
 FACT_TABLE = "fact_sales"
 
+log = logging.getLogger(__name__)
+
 
 def build_dim(raw: DataFrame, spec: DimSpec) -> DataFrame:
     """One row per distinct natural key of ``raw`` (NULL is a key of its own)."""
@@ -82,7 +85,10 @@ def build_star(
     with ThreadPoolExecutor(max_workers=len(DIMENSIONS)) as pool:
         written = pool.map(lambda spec: write_dim(spark, raw, spec, out_dir), DIMENSIONS)
         dims = {spec.name: df for spec, df in zip(DIMENSIONS, written)}
-    write_parquet(build_fact(raw, dims, max_broadcast_rows), f"{out_dir}/{FACT_TABLE}")
+    seen = Observation("raw_rows")
+    fact = build_fact(raw, dims, max_broadcast_rows).observe(seen, F.count(F.lit(1)).alias("rows"))
+    write_parquet(fact, f"{out_dir}/{FACT_TABLE}")
+    log.info("star build read %d raw rows", seen.get["rows"])
     return summarize(spark, out_dir)
 
 
