@@ -11,6 +11,8 @@ that crosses such a border has a piece in each sequence it touches.
 from __future__ import annotations
 
 import os
+import re
+import struct
 from collections.abc import Callable
 from functools import lru_cache
 
@@ -21,31 +23,45 @@ from pyspark.sql import functions as F
 
 from petmart.llm.tasks import add_columns, stored
 
-WORDS_KEPT = 1 << 20
+WORDS_KEPT = 1 << 19
+# between a Latin letter and an ASCII mark or digit, but not at an apostrophe, which may start a contraction
+RUN_BORDER = re.compile(r"(?<=[a-zà-öø-ÿ])(?=[!-&(-@\[-`{-~])|(?<=[!-&(-@\[-`{-~])(?=[a-zà-öø-ÿ])")
 
 
 @lru_cache(1)
 def word_tokenizer(tokenizer_json: str) -> Callable[[bytes], bytes]:
     """A function from UTF-8 text to token ids (little-endian unsigned 32-bit), without special tokens.
 
-    For tokenizers that drop white space: each distinct word is encoded once.
-    Tasks of one Python worker share the tokenizer and its known words.
+    For tokenizers that lower the case, drop white space, and split letters from
+    marks: each distinct run is encoded once. Others are refused. Tasks of one
+    Python worker share the tokenizer and the words it knows.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
     known: dict[bytes, bytes] = {}
+    runs: dict[str, bytes] = {}
+
+    def learn(words: list[bytes]) -> None:
+        split = [[w] if w.isalpha() else RUN_BORDER.split(w) for w in (word.decode("utf-8", "replace") for word in words)]
+        new = list({run for parts in split for run in parts if run not in runs})
+        codes = tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        runs.update((run, struct.pack(f"<{len(ids)}I", *ids)) for run, ids in zip(new, (c.ids for c in codes)))
+        known.update((w, b"".join(map(runs.__getitem__, parts))) for w, parts in zip(words, split))
 
     def encode(text: bytes) -> bytes:
         if len(known) > WORDS_KEPT:
             known.clear()
-        words = text.split()
-        new = [w for w in set(words) if w not in known]
-        codes = tokenizer.encode_batch([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-        known.update((w, np.array(c.ids, "<u4").tobytes()) for w, c in zip(new, codes))
+            runs.clear()
+        words = text.lower().split()
+        if new := [w for w in set(words) if w not in known]:
+            learn(new)
         return b"".join(map(known.__getitem__, words))
 
+    probe = "Ab, (cd)\te-f; x9.\n"
+    if encode(probe.encode()) != np.array(tokenizer.encode(probe, add_special_tokens=False).ids, "<u4").tobytes():
+        raise ValueError("the tokenizer does not encode words independently of their case and neighbours")
     return encode
 
 
