@@ -24,10 +24,25 @@ from pyspark.sql import functions as F
 from petmart.llm.tasks import add_columns, stored
 
 WORDS_KEPT = 1 << 19
+RUNS_KEPT = 3 << 18
 # between a Latin letter and an ASCII mark or digit, but not at an apostrophe, which may start a contraction
 RUN_BORDER = re.compile(r"(?<=[a-zà-öø-ÿ])(?=[!-&(-@\[-`{-~])|(?<=[!-&(-@\[-`{-~])(?=[a-zà-öø-ÿ])")
 
 
+class Known(dict):
+    """A dictionary that works out missing values, and starts afresh when it is full."""
+
+    def __init__(self, work_out: Callable, most: int):
+        super().__init__()
+        self.work_out, self.most = work_out, most
+
+    def __missing__(self, key):
+        if len(self) >= self.most:
+            self.clear()
+        value = self[key] = self.work_out(key)
+        return value
+
+
 @lru_cache(1)
 def word_tokenizer(tokenizer_json: str) -> Callable[[bytes], bytes]:
     """A function from UTF-8 text to token ids (little-endian unsigned 32-bit), without special tokens.
@@ -40,24 +55,23 @@ def word_tokenizer(tokenizer_json: str) -> Callable[[bytes], bytes]:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
-    known: dict[bytes, bytes] = {}
-    runs: dict[str, bytes] = {}
+    model = tokenizer.model
+
+    def encode_run(run: str) -> bytes:
+        if run.isascii() and run.isalpha():  # nothing to normalise or split
+            ids = [token.id for token in model.tokenize(run)]
+        else:
+            ids = tokenizer.encode(run, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def encode_word(word: bytes) -> bytes:
+        text = word.decode("utf-8", "replace")
+        return runs[text] if text.isalpha() else b"".join([runs[run] for run in RUN_BORDER.split(text)])
 
-    def learn(words: list[bytes]) -> None:
-        split = [[w] if w.isalpha() else RUN_BORDER.split(w) for w in (word.decode("utf-8", "replace") for word in words)]
-        new = list({run for parts in split for run in parts if run not in runs})
-        codes = tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        runs.update((run, struct.pack(f"<{len(ids)}I", *ids)) for run, ids in zip(new, (c.ids for c in codes)))
-        known.update((w, b"".join(map(runs.__getitem__, parts))) for w, parts in zip(words, split))
+    runs, words = Known(encode_run, RUNS_KEPT), Known(encode_word, WORDS_KEPT)
 
     def encode(text: bytes) -> bytes:
-        if len(known) > WORDS_KEPT:
-            known.clear()
-            runs.clear()
-        words = text.lower().split()
-        if new := [w for w in set(words) if w not in known]:
-            learn(new)
-        return b"".join(map(known.__getitem__, words))
+        return b"".join(map(words.__getitem__, text.lower().split()))
 
     probe = "Ab, (cd)\te-f; x9.\n"
     if encode(probe.encode()) != np.array(tokenizer.encode(probe, add_special_tokens=False).ids, "<u4").tobytes():
