@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from petmart.llm.tasks import add_columns, stored
 
-WORDS_KEPT = 1 << 19
-RUNS_KEPT = 3 << 18
+WORDS_KEPT = 1 << 18
+RUNS_KEPT = 1 << 19
 # between a Latin letter and an ASCII mark or digit, but not at an apostrophe, which may start a contraction
 RUN_BORDER = re.compile(r"(?<=[a-zà-öø-ÿ])(?=[!-&(-@\[-`{-~])|(?<=[!-&(-@\[-`{-~])(?=[a-zà-öø-ÿ])")
 

@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from petmart.llm.tasks import stored
+
 RECORD_END = "\r\n\r\n"
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -195,7 +197,7 @@ def record_summaries(chunks: DataFrame) -> DataFrame:
     A revisit has no payload of its own, so its size and digest are read from
     the record that it refers to.
     """
-    ends = chunks.where("is_last").drop("chunk", "chunk_no", "is_last")
+    ends = stored(chunks.where("is_last").drop("chunk", "chunk_no", "is_last"), "records")  # the archives are read once
     targets = (ends.where("record_type = 'response'").groupBy(F.col("record_id").alias("refers_to"))
                .agg(F.first("payload_bytes").alias("full_bytes"), F.first("payload_digest").alias("full_digest")))
     own = ends.where("refers_to is null").select("record_id", "record_type", "refers_to", "payload_bytes", "payload_digest")
