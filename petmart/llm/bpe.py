@@ -12,6 +12,7 @@ byte stands as the Latin-1 character of the same number.
 from __future__ import annotations
 
 import base64
+import struct
 from collections.abc import Callable
 from functools import lru_cache
 
@@ -20,12 +21,12 @@ import numpy as np
 import regex
 from pyspark.sql import DataFrame
 
-from petmart.llm.tasks import add_columns
+from petmart.llm.tasks import Known, add_columns
 
 # the split pattern that belongs to the public 50k byte-level vocabularies
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PAIRS_KEPT = 1 << 18
-PIECES_KEPT = 1 << 20
+PIECES_KEPT = 1 << 19
 
 
 def read_ranks(path: str) -> bytes:
@@ -44,14 +45,14 @@ class BytePairEncoder:
         self.sizes = {i: len(token) for i, token in self.tokens.items()}
         self.automaton = ahocorasick.Automaton()
         for text, i in self.ids.items():
-            self.automaton.add_word(text, i)
+            self.automaton.add_word(text, (i, len(text) - 1))
         self.automaton.make_automaton()
         self.shorter = {i: s for text, i in self.ids.items() if (s := self._longest_prefix(text)) is not None}
         self.halves: dict[int, tuple[int, int]] = {}
         self.merges: dict[tuple[int, int], int] = {}
         for i in sorted(self.tokens):
             self._learn_merge(i)
-        self.fit = lru_cache(PAIRS_KEPT)(self._fit)
+        self.fit = Known(lambda pair: self._fit(*pair), PAIRS_KEPT)
 
     def _longest_prefix(self, text: str) -> int | None:
         return next((self.ids[text[:n]] for n in range(len(text) - 1, 0, -1) if text[:n] in self.ids), None)
@@ -87,21 +88,22 @@ class BytePairEncoder:
         text = piece.decode("latin-1")
         if text in self.ids:
             return [self.ids[text]]
-        longest = [0] * len(text)
-        for end, token in self.automaton.iter(text):
-            longest[end + 1 - self.sizes[token]] = token  # longer matches end later
-        open_at, out, at, token = bytearray(b"\1" * (len(text) + 1)), [], 0, longest[0]
-        while at < len(text):
-            end = at + self.sizes[token]
-            if open_at[end] and (not out or self.fit(out[-1], token)):
+        size, sizes, fit, shorter = len(text), self.sizes, self.fit, self.shorter
+        longest = [0] * (size + 1)
+        for end, (token, before) in self.automaton.iter(text):
+            longest[end - before] = token  # longer matches end later
+        closed, out, at, token = set(), [], 0, longest[0]
+        while at < size:
+            end = at + sizes[token]
+            if end not in closed and (not out or fit[out[-1], token]):
                 out.append(token)
-                at, token = end, longest[end] if end < len(text) else 0
-            elif token in self.shorter:
-                token = self.shorter[token]
+                at, token = end, longest[end]
+            elif token in shorter:
+                token = shorter[token]
             else:
-                open_at[at] = 0
+                closed.add(at)
                 token = out.pop()
-                at -= self.sizes[token]
+                at -= sizes[token]
         return out
 
 
@@ -118,8 +120,13 @@ def text_encoder(ranks: bytes, pattern: str = SPLIT_PATTERN) -> Callable[[bytes]
     Tasks of one Python worker share the encoder and the pieces it knows.
     """
     bpe, split = encoder(ranks), regex.compile(pattern).findall
-    piece = lru_cache(PIECES_KEPT)(lambda p: np.array(bpe.encode(p.encode()), "<u4").tobytes())
-    return lambda text: b"".join(map(piece, split(text.decode("utf-8", "replace"))))
+
+    def encode(piece: str) -> bytes:
+        ids = bpe.encode(piece.encode())
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    pieces = Known(encode, PIECES_KEPT)
+    return lambda text: b"".join(map(pieces.__getitem__, split(text.decode("utf-8", "replace"))))
 
 
 def encode_texts(df: DataFrame, ranks_path: str, text_col: str = "text", pattern: str = SPLIT_PATTERN) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from petmart.llm.tasks import add_columns, stored
+from petmart.llm.tasks import Known, add_columns, stored
 
 WORDS_KEPT = 1 << 18
 RUNS_KEPT = 1 << 19
@@ -29,20 +29,6 @@ RUNS_KEPT = 1 << 19
 RUN_BORDER = re.compile(r"(?<=[a-zà-öø-ÿ])(?=[!-&(-@\[-`{-~])|(?<=[!-&(-@\[-`{-~])(?=[a-zà-öø-ÿ])")
 
 
-class Known(dict):
-    """A dictionary that works out missing values, and starts afresh when it is full."""
-
-    def __init__(self, work_out: Callable, most: int):
-        super().__init__()
-        self.work_out, self.most = work_out, most
-
-    def __missing__(self, key):
-        if len(self) >= self.most:
-            self.clear()
-        value = self[key] = self.work_out(key)
-        return value
-
-
 @lru_cache(1)
 def word_tokenizer(tokenizer_json: str) -> Callable[[bytes], bytes]:
     """A function from UTF-8 text to token ids (little-endian unsigned 32-bit), without special tokens.

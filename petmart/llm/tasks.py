@@ -14,6 +14,21 @@ from pyspark.sql.types import StructType
 from petmart.sinks.tables import work_dir
 
 SOURCE = "_source_text"
+SLICE_BYTES = 8 << 20
+
+
+class Known(dict):
+    """A dictionary that works out missing values, and starts afresh when it is full."""
+
+    def __init__(self, work_out: Callable, most: int):
+        super().__init__()
+        self.work_out, self.most = work_out, most
+
+    def __missing__(self, key):
+        if len(self) >= self.most:
+            self.clear()
+        value = self[key] = self.work_out(key)
+        return value
 
 
 def add_columns(df: DataFrame, text_col: str, start: Callable[[], Callable[[bytes], tuple]], fields: str,
@@ -32,15 +47,23 @@ def add_columns(df: DataFrame, text_col: str, start: Callable[[], Callable[[byte
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = start()
-        for batch in batches:
+        for batch in slices(batches):
             rows = [compute(text or b"") for text in text_bytes(batch.column(SOURCE))]
-            values = zip(*rows) if rows else [()] * len(arrow)
+            values = zip(*rows)
             yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), *(pa.array(v, f.type) for v, f in zip(values, arrow))],
                                              names=names + new.names)
 
     return passed.mapInArrow(run, StructType(passed.drop(SOURCE).schema.fields + new.fields))
 
 
+def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that the results held at once stay small."""
+    for batch in batches:
+        rows = max(1, batch.num_rows * SLICE_BYTES // max(1, batch.nbytes))
+        for first in range(0, batch.num_rows, rows):
+            yield batch.slice(first, rows)
+
+
 def text_bytes(column: pa.Array) -> Iterator[bytes | None]:
     """The values of a text column as UTF-8 bytes, one at a time."""
     return (v.as_py() for v in column.cast(pa.binary()))
