@@ -26,7 +26,7 @@ from petmart.llm.tasks import Known, add_columns
 # the split pattern that belongs to the public 50k byte-level vocabularies
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PAIRS_KEPT = 1 << 18
-PIECES_KEPT = 1 << 19
+PIECES_KEPT = 1 << 18
 
 
 def read_ranks(path: str) -> bytes:
