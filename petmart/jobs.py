@@ -1,7 +1,7 @@
 """Entry points, one per query: each takes a session and the folder of input tables.
 
 Input tables are Parquet files ``<base_dir>/<table>.parquet``. Jobs that
-publish tables write under ``<spark.checkpoint.dir>/petmart/<job>`` and return
+publish tables write under ``<spark.checkpoint.dir>/petmart/<job>/run-<id>`` and return
 the written rows or a summary of them.
 """
 
@@ -31,7 +31,8 @@ def job(fn: Callable[[SparkSession, str], DataFrame]) -> Callable[[SparkSession,
 
 
 def output_dir(spark: SparkSession, job: str) -> str:
-    return f"{work_dir(spark)}/petmart/{job}"
+    """A new folder for one run of ``job``, so no run changes what another one returned."""
+    return f"{work_dir(spark)}/petmart/{job}/run-{uuid.uuid4().hex}"
 
 
 def _report(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -198,15 +199,10 @@ def _deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "mock_csv")
 
 
-def new_run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` under the shared work folder."""
-    return f"{output_dir(spark, job)}/run-{uuid.uuid4().hex}"
-
-
 @job
 def csv_export_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load the deliveries of ``mock_csv`` into a new raw table; return its rows."""
-    target = new_run_dir(spark, "csv_export_load")
+    target = output_dir(spark, "csv_export_load")
     exports.load_exports(spark, _deliveries(spark, base_dir), target)
     loaded = exports.loaded_raw(spark, target)
     if loaded is None:
@@ -260,7 +256,7 @@ def marts_wide_column_export(spark: SparkSession, base_dir: str) -> DataFrame:
 @job
 def sales_refresh_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load the exports of ``mock_csv``, build the star from them, build the marts."""
-    return refresh.run_refresh(spark, _deliveries(spark, base_dir), new_run_dir(spark, "sales_refresh_run"))
+    return refresh.run_refresh(spark, _deliveries(spark, base_dir), output_dir(spark, "sales_refresh_run"))
 
 
 @job
@@ -269,7 +265,7 @@ def star_incremental_merge(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Returns (table_name, row_count, distinct_keys) of the merged star.
     """
-    run = new_run_dir(spark, "star_incremental_merge")
+    run = output_dir(spark, "star_incremental_merge")
     star.build_star(spark, read_table(spark, base_dir, "mock_data"), f"{run}/star")
     exports.load_exports(spark, _deliveries(spark, base_dir), f"{run}/load")
     batch = exports.loaded_raw(spark, f"{run}/load")

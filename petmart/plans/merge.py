@@ -1,12 +1,14 @@
 """Merge newly loaded raw rows into an existing star.
 
 Dimensions are upserted: a natural key already present keeps its surrogate key
-(keys are a hash of the natural key, so they never change), new natural keys
-get their key, and each row's attributes are the survivor over the old row and
-the new raw rows. The survivor rule (smallest attribute tuple) is the one the
-full build uses, so merging batch after batch gives the same dimensions as one
-build over all rows. New facts look their keys up in the merged dimensions and
-are appended with fact ids above the existing ones.
+(keys are a hash of the natural key, so they never change), and what the new
+rows say about it replaces the old attributes, except where they say nothing.
+New natural keys get their key. New facts look their keys up in the merged
+dimensions and are appended with fact ids above the existing ones.
+
+A batch is merged once. Before its facts are appended, the table
+``merged_batches`` notes the batch with its first fact id, so a repeated merge
+can tell whether the facts are there.
 
 Every merged table is checkpointed before it replaces its folder, so a table is
 never overwritten while it is still being read.
@@ -19,21 +21,26 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from petmart.functions import null_safe_hash
-from petmart.operators.dedup import first_per_key
 from petmart.operators.lookup import DEFAULT_MAX_BROADCAST_ROWS
 from petmart.plans import star
 from petmart.schema import DIMENSIONS, RAW_COLUMNS, DimSpec
+from petmart.sinks.tables import path_exists
 
 log = logging.getLogger(__name__)
 
 
 def merge_dim(existing: DataFrame, new_raw: DataFrame, spec: DimSpec) -> DataFrame:
-    """Existing dimension rows plus the new raw rows, one survivor per natural key."""
-    incoming = new_raw.select(*[F.col(r).alias(o) for o, r in spec.columns])
-    both = existing.select(*[o for o, _ in spec.columns]).unionByName(incoming)
-    survivors = first_per_key(both, list(spec.natural_key), spec.attribute_columns)
-    return survivors.withColumn(spec.key_col, null_safe_hash(*spec.natural_key)).select(*spec.output_columns)
+    """Existing dimension rows with the attributes that new raw rows change, and rows for new keys."""
+    new, old = star.build_dim(new_raw, spec).alias("new"), existing.alias("old")
+    return new.join(old, spec.key_col, "full_outer").select(
+        spec.key_col, *[F.coalesce(f"new.{c}", f"old.{c}").alias(c) for c, _ in spec.columns])
+
+
+def batch_fingerprint(rows: DataFrame) -> str:
+    """The same text for the same rows in any order."""
+    total = F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))
+    n, hashes = rows.agg(F.count(F.lit(1)), total).first()
+    return f"{n}:{hashes}"
 
 
 def merge_into_star(
@@ -42,24 +49,30 @@ def merge_into_star(
     new_raw: DataFrame,
     max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
 ) -> DataFrame:
-    """Upsert the dimensions in ``star_dir`` and append the new facts.
+    """Upsert the dimensions in ``star_dir`` and append the new facts, once for each batch.
 
     ``star_dir`` holds the tables ``build_star`` writes. Returns rows
     (table_name, row_count, distinct_keys) of the merged star.
     """
     raw = new_raw.select(*RAW_COLUMNS)
+    facts_path, merges_path = f"{star_dir}/{star.FACT_TABLE}", f"{star_dir}/merged_batches"
+    top = spark.read.parquet(facts_path).agg(F.max("fact_id").alias("m")).first().m
+    next_id, batch = 0 if top is None else top + 1, batch_fingerprint(raw)
+    if path_exists(spark, merges_path):
+        noted = spark.read.parquet(merges_path).where(F.col("batch") == batch)
+        if noted.where(F.col("first_fact_id") < next_id).count():
+            return star.summarize(spark, star_dir)
     merged = {}
     for spec in DIMENSIONS:
         old = spark.read.parquet(f"{star_dir}/{spec.name}")
         merged[spec.name] = merge_dim(old, raw, spec).checkpoint(eager=True)
-    facts_path = f"{star_dir}/{star.FACT_TABLE}"
-    top = spark.read.parquet(facts_path).agg(F.max("fact_id").alias("m")).first().m
-    offset = -1 if top is None else top
     new_facts = star.build_fact(raw, merged, max_broadcast_rows).withColumn(
-        "fact_id", F.col("fact_id") + F.lit(offset + 1)
+        "fact_id", F.col("fact_id") + F.lit(next_id)
     ).checkpoint(eager=True)
     for spec in DIMENSIONS:
         merged[spec.name].write.mode("overwrite").parquet(f"{star_dir}/{spec.name}")
+    note = spark.createDataFrame([(batch, next_id)], "batch string, first_fact_id bigint")
+    note.coalesce(1).write.mode("append").parquet(merges_path)
     new_facts.write.mode("append").parquet(facts_path)
     summary = star.summarize(spark, star_dir)
     for r in summary.collect():

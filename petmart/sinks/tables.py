@@ -78,3 +78,9 @@ def work_dir(spark: SparkSession) -> str:
     """
     ensure_checkpoint_dir(spark)
     return spark.sparkContext.getCheckpointDir().rstrip("/")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, in whatever store the path names."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()).exists(where)

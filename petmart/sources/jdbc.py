@@ -7,6 +7,8 @@ There are no built-in defaults, so a missing setting fails loudly.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -84,14 +86,19 @@ def sort_key_clause(sort_key: tuple[str, ...]) -> str:
 
 
 def publish(spark: SparkSession, star_tables: dict[str, DataFrame], star: Star,
-            options: dict[str, str]) -> DataFrame:
-    """Write the star tables and the eighteen reports; return rows per target table."""
+            options: dict[str, str], table_clause: Callable[[tuple[str, ...]], str] | None = None) -> DataFrame:
+    """Write the star tables and the eighteen reports; return rows per target table.
+
+    ``table_clause`` makes the clause with which a report's table is created
+    from its sort key, such as ``sort_key_clause``; most databases need none.
+    """
     counts = []
     for name, df in star_tables.items():
         write_table(df, name, options)
         counts.append(name)
     for name, df in marts.build_all(star).items():
-        write_table(fill_nulls(df), name, options, sort_key_clause(marts.REPORT_BY_NAME[name].sort_key))
+        clause = table_clause(marts.REPORT_BY_NAME[name].sort_key) if table_clause else None
+        write_table(fill_nulls(df), name, options, clause)
         counts.append(name)
     rows = [(n, spark.read.format("jdbc").options(**options).option("dbtable", n).load().count()) for n in counts]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")

@@ -42,6 +42,11 @@ def test_first_per_key_takes_whole_row_and_groups_null(spark):
     assert got == {1: ("a", 9), None: ("x", 1), 2: (None, 3)}
 
 
+def test_first_per_key_prefers_the_most_complete_row(spark):
+    df = spark.createDataFrame([(1, None, 1), (1, "z", 9), (1, "y", None), (1, None, 1)], "k int, s string, n int")
+    assert [tuple(r) for r in first_per_key(df, ["k"], ["s", "n"]).collect()] == [(1, "z", 9)]
+
+
 def test_mean_half_up_matches_decimal_rounding(spark):
     groups = {1: ["1.00", "2.00", "2.01"], 2: ["-1.005", "0"], 3: ["0.125"], 4: ["10.00", "-3.33", "7.77", "1.01"]}
     rows = [(g, Decimal(v)) for g, vs in groups.items() for v in vs]

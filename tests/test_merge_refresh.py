@@ -1,4 +1,4 @@
-"""Incremental merge equals a full rebuild; an interrupted refresh resumes."""
+"""A merge upserts dimensions and adds a batch once; an interrupted refresh resumes."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from petmart.sources import exports
 from petmart.sources.tables import read_table
 
 
-def test_merge_equals_full_rebuild(spark, sf01):
+def test_merge_has_the_keys_and_facts_of_a_full_rebuild(spark, sf01):
     raw = read_table(spark, sf01, "mock_data").select(*RAW_COLUMNS)
     old = raw.where(F.col("id") % 2 == 0)
     new = raw.where((F.col("id") % 2 != 0) | F.col("id").isNull())
@@ -24,8 +24,9 @@ def test_merge_equals_full_rebuild(spark, sf01):
     star.build_star(spark, raw, full_dir)
     for spec in DIMENSIONS:
         a = spark.read.parquet(f"{merged_dir}/{spec.name}")
-        b = spark.read.parquet(f"{full_dir}/{spec.name}")
-        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, spec.name
+        full = spark.read.parquet(f"{full_dir}/{spec.name}")
+        own, other = a.select(spec.key_col, *spec.natural_key), full.select(spec.key_col, *spec.natural_key)
+        assert own.exceptAll(other).count() == 0 and other.exceptAll(own).count() == 0, spec.name
         old_keys = {tuple(r[c] for c in spec.natural_key): r[spec.key_col] for r in before[spec.name]}
         now = {tuple(r[c] for c in spec.natural_key): r[spec.key_col] for r in a.collect()}
         assert all(now[k] == v for k, v in old_keys.items()), spec.name
@@ -35,6 +36,21 @@ def test_merge_equals_full_rebuild(spark, sf01):
     assert summary["fact_sales"].row_count == summary["fact_sales"].distinct_keys == raw.count()
 
 
+def test_merge_replaces_attributes_and_adds_a_batch_once(spark, sf01):
+    raw = read_table(spark, sf01, "mock_data").select(*RAW_COLUMNS).where("sale_customer_id is not null").limit(50)
+    raw = spark.createDataFrame(raw.collect(), raw.schema)
+    out = tempfile.mkdtemp(prefix="merge-")
+    star.build_star(spark, raw, out)
+    countries = {r.customer_nk: r.country for r in spark.read.parquet(f"{out}/dim_customers").collect()}
+    moved = raw.withColumn("customer_email", F.lit("zz@new.example")).withColumn("customer_country", F.lit(None).cast("string"))
+    for _ in range(2):
+        merge.merge_into_star(spark, out, moved)
+        rows = spark.read.parquet(f"{out}/dim_customers").collect()
+        assert {r.email for r in rows} == {"zz@new.example"}
+        assert {r.customer_nk: r.country for r in rows} == countries
+        assert spark.read.parquet(f"{out}/fact_sales").count() == 100
+
+
 def test_refresh_resumes_after_a_stop(spark, sf01):
     files = read_table(spark, sf01, "mock_csv")
     run = tempfile.mkdtemp(prefix="refresh-")

@@ -115,3 +115,21 @@ def test_salted_join_spreads_a_hot_key(spark):
     got = salted_join(left, right, ["k"], ["rk"], "left", hot_share=0.1, buckets=8)
     plain = left.join(right, left["k"] == right["rk"], "left")
     assert got.exceptAll(plain).count() == 0 and plain.exceptAll(got).count() == 0
+
+
+def test_a_second_run_leaves_the_first_result_readable(spark, sf01, odd):
+    from petmart import jobs
+
+    first = jobs.dim_stores(spark, sf01)
+    before = first.count()
+    jobs.dim_stores(spark, odd)
+    assert first.count() == before > 0
+
+
+def test_names_are_no_rarer_in_dimensions_than_in_raw_rows(spark, sf01):
+    raw = read_table(spark, sf01, "mock_data")
+    for spec, column in (("dim_sellers", "fname"), ("dim_products", "title"), ("dim_customers", "fname")):
+        dim = next(d for d in DIMENSIONS if d.name == spec)
+        built, source = star.build_dim(raw, dim), dict(dim.columns)[column]
+        share = [df.agg(F.avg(F.col(c).isNull().cast("int"))).first()[0] for df, c in ((built, column), (raw, source))]
+        assert share[0] <= share[1], spec
