@@ -1,10 +1,10 @@
 """Continuous load of arriving CSV exports, and aggregates kept up to date.
 
 Deliveries (file_name, arrived_at, body) land as Parquet files in a folder and
-are read as a file stream in arrival order. ``dropDuplicates('file_name')``
-keeps only the first delivery of a name in the streaming state, so a
-re-delivered file is never counted twice, even across restarts. Records are
-split and typed exactly as in the batch load.
+are read as a file stream in arrival order. Of the deliveries of one name that a
+micro-batch holds, the earliest is taken, and the streaming state remembers the
+name, so a re-delivered file is never counted twice, even across restarts.
+Records are split and typed exactly as in the batch load.
 
 - Raw rows and quarantined records go to Parquet file sinks, which commit each
   micro-batch once through their metadata log (exactly once after a restart).
@@ -16,9 +16,13 @@ split and typed exactly as in the batch load.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import DecimalType
 
 from petmart.functions import parse_sale_date
@@ -38,9 +42,22 @@ def delivery_stream(spark: SparkSession, landing: str, schema: str = DELIVERY_SC
     )
 
 
+def earliest_if_new(name: tuple, deliveries: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The earliest of a file's deliveries, unless one was taken in an earlier micro-batch."""
+    if state.exists:
+        return
+    state.update((True,))
+    first = None
+    for part in deliveries:
+        rows = part if first is None else pd.concat([first, part])
+        first = rows.sort_values("arrived_at", kind="stable").head(1)
+    yield first
+
+
 def classified_stream(deliveries: DataFrame) -> DataFrame:
     """Records of first deliveries only, with reason and typed columns."""
-    first = deliveries.dropDuplicates(["file_name"])
+    first = deliveries.groupBy("file_name").applyInPandasWithState(
+        earliest_if_new, deliveries.schema, "seen boolean", "append", GroupStateTimeout.NoTimeout)
     return exports.classify(exports.split_records(first))
 
 

@@ -55,3 +55,26 @@ def test_update_log_keeps_latest_value(spark):
                                                                                      mode="append")
     got = {(r.yr, r.mn): r.v for r in stream.read_latest(spark, base, ["yr", "mn"]).collect()}
     assert got == {(2020, 1): 7, (None, None): 1, (2021, 2): 1}
+
+
+def test_earliest_of_two_deliveries_in_one_batch_is_loaded(spark, sf01):
+    files = read_table(spark, sf01, "mock_csv").select("file_name", "arrived_at", "body").orderBy("arrived_at", "file_name").limit(2)
+    one, other = files.collect()
+    # made up: the first file's name is delivered again later, with the other file's content
+    later = files.where(F.col("file_name") == other.file_name).select(
+        F.lit(one.file_name).alias("file_name"), (F.col("arrived_at") + F.expr("INTERVAL 30 DAYS")).alias("arrived_at"), "body")
+    both = later.unionByName(files.where(F.col("file_name") == one.file_name))
+    base = tempfile.mkdtemp(prefix="stream-")
+    both.coalesce(1).write.parquet(f"{base}/landing/0")
+    d = stream.delivery_stream(spark, f"{base}/landing/*")
+    queries = stream.start_raw_load(d, f"{base}/out", f"{base}/ckpt")
+    queries.append(stream.start_aggregate(stream.monthly_revenue(exports.good_records(stream.classified_stream(d))),
+                                          f"{base}/month", f"{base}/ckpt-month"))
+    stream.run_until_caught_up(queries)
+    exports.load_exports(spark, both, f"{base}/batch")
+    want = exports.loaded_raw(spark, f"{base}/batch")
+    got = spark.read.parquet(f"{base}/out/raw")
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0 and got.count() > 0
+    assert spark.read.parquet(f"{base}/out/quarantine").count() == exports.quarantine(spark, f"{base}/batch").count()
+    months = stream.read_latest(spark, f"{base}/month", stream.MONTH_KEYS)
+    assert months.exceptAll(stream.monthly_revenue(want)).count() == 0
