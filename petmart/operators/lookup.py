@@ -1,76 +1,10 @@
-"""Key lookups against dimension tables with a checked broadcast."""
+"""Adding the one row of a global aggregate to every row."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup side, in rows, that is shipped to every executor. Above it the
-# join shuffles both sides on the key, with hot keys spread over salt buckets.
-DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
-
-# A key is hot when it holds at least this share of the left rows; there can be
-# at most 1 / HOT_SHARE such keys, so their list is safe to broadcast.
-HOT_SHARE = 0.001
-SALT_BUCKETS = 64
-
-
-def lookup_join(
-    left: DataFrame,
-    right: DataFrame,
-    left_on: list[str],
-    right_on: list[str],
-    how: str = "left",
-    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
-    right_rows: int | None = None,
-) -> DataFrame:
-    """Join ``left`` to a lookup table on equal keys (NULL never matches).
-
-    ``right`` is broadcast only when its row count is known to be at most
-    ``max_broadcast_rows``; the count is taken from ``right`` (a written table,
-    so this reads file footers) unless given.
-    """
-    n = right_rows if right_rows is not None else right.count()
-    if n <= max_broadcast_rows:
-        cond = [left[a] == right[b] for a, b in zip(left_on, right_on)]
-        return left.join(F.broadcast(right), cond, how)
-    return salted_join(left, right, left_on, right_on, how)
-
-
-def salted_join(
-    left: DataFrame,
-    right: DataFrame,
-    left_on: list[str],
-    right_on: list[str],
-    how: str = "left",
-    hot_share: float = HOT_SHARE,
-    buckets: int = SALT_BUCKETS,
-) -> DataFrame:
-    """Shuffle join that spreads the rows of hot keys over ``buckets`` tasks.
-
-    Hot keys (at least ``hot_share`` of the left rows) are found with a
-    map-side-combined count. Left rows of a hot key get a salt from a hash of
-    the row, so the same row always gets the same salt on a retry; the right
-    rows of hot keys are copied once per salt. Cold keys keep salt 0 and are
-    not copied. The right side must have one row per key (a dimension).
-    """
-    counts = left.groupBy(*left_on).agg(F.count(F.lit(1)).alias("_rows")).checkpoint(eager=True)
-    total = counts.agg(F.sum("_rows")).first()[0] or 0
-    hot = counts.where(F.col("_rows") >= F.lit(max(1, int(total * hot_share)))).select(
-        *[F.col(a).alias(b) for a, b in zip(left_on, right_on)]).withColumn("_hot", F.lit(True))
-    hot_right_cond = [right[b].eqNullSafe(hot[b]) for b in right_on]
-    r = right.join(F.broadcast(hot), hot_right_cond, "left").select(right["*"], hot["_hot"])
-    r = r.withColumn("_salt", F.explode(
-        F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
-    )).drop("_hot")
-    hot_left = hot.select(*[F.col(b).alias(f"_h{i}") for i, b in enumerate(right_on)], "_hot")
-    hot_left_cond = [left[a].eqNullSafe(hot_left[f"_h{i}"]) for i, a in enumerate(left_on)]
-    row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
-    l2 = left.join(F.broadcast(hot_left), hot_left_cond, "left").select(
-        left["*"], F.when(F.col("_hot"), F.pmod(row_hash, F.lit(buckets))).otherwise(F.lit(0)).alias("_salt"))
-    cond = [l2[a] == r[b] for a, b in zip(left_on, right_on)] + [l2["_salt"] == r["_salt"]]
-    return l2.join(r, cond, how).drop(l2["_salt"]).drop(r["_salt"])
-
 
 def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Add the columns of a single-row frame (a global aggregate) to every row.

@@ -21,7 +21,6 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from petmart.operators.lookup import DEFAULT_MAX_BROADCAST_ROWS
 from petmart.plans import star
 from petmart.schema import DIMENSIONS, RAW_COLUMNS, DimSpec
 from petmart.sinks.tables import path_exists
@@ -43,12 +42,7 @@ def batch_fingerprint(rows: DataFrame) -> str:
     return f"{n}:{hashes}"
 
 
-def merge_into_star(
-    spark: SparkSession,
-    star_dir: str,
-    new_raw: DataFrame,
-    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
-) -> DataFrame:
+def merge_into_star(spark: SparkSession, star_dir: str, new_raw: DataFrame) -> DataFrame:
     """Upsert the dimensions in ``star_dir`` and append the new facts, once for each batch.
 
     ``star_dir`` holds the tables ``build_star`` writes. Returns rows
@@ -66,7 +60,7 @@ def merge_into_star(
     for spec in DIMENSIONS:
         old = spark.read.parquet(f"{star_dir}/{spec.name}")
         merged[spec.name] = merge_dim(old, raw, spec).checkpoint(eager=True)
-    new_facts = star.build_fact(raw, merged, max_broadcast_rows).withColumn(
+    new_facts = star.build_fact(raw, merged).withColumn(
         "fact_id", F.col("fact_id") + F.lit(next_id)
     ).checkpoint(eager=True)
     for spec in DIMENSIONS:

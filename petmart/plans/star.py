@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from petmart.functions import null_safe_hash, parse_sale_date
 from petmart.operators.dedup import first_per_key
-from petmart.operators.lookup import DEFAULT_MAX_BROADCAST_ROWS, lookup_join
 from petmart.schema import DIMENSIONS, FACT_COLUMNS, DimSpec
 from petmart.sinks.tables import write_parquet
 from petmart.sources.tables import Star
@@ -34,16 +33,15 @@ def build_dim(raw: DataFrame, spec: DimSpec) -> DataFrame:
     return keyed.select(*spec.output_columns)
 
 
-def build_fact(
-    raw: DataFrame,
-    dims: dict[str, DataFrame],
-    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
-) -> DataFrame:
+def build_fact(raw: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """One fact row per raw row with the keys found in the written dimensions.
 
     A key is NULL when any part of the natural key is NULL, because equality
     never matches NULL. ``fact_id`` is assigned right after the scan, before any
     shuffle, so it is unique for the run.
+
+    The lookups carry no hints: Spark broadcasts a dimension's keys when their
+    bytes allow it, and otherwise splits the partitions of hot keys as it runs.
     """
     needed = sorted({r for d in DIMENSIONS for r in d.raw_natural_key}
                     | {"sale_date", "sale_quantity", "sale_total_price", "product_price"})
@@ -53,8 +51,8 @@ def build_fact(
         lookup = dims[spec.name].select(
             F.col(spec.key_col), *[F.col(c).alias(t) for c, t in zip(spec.natural_key, tmp)]
         )
-        fact = lookup_join(fact, lookup, spec.raw_natural_key, tmp, "left", max_broadcast_rows)
-        fact = fact.drop(*tmp)
+        matches = [F.col(r) == F.col(t) for r, t in zip(spec.raw_natural_key, tmp)]
+        fact = fact.join(lookup, matches, "left").drop(*tmp)
     return fact.select(
         "fact_id", "customer_key", "seller_key", "product_key", "store_key", "supplier_key",
         parse_sale_date("sale_date").alias("sale_date"),
@@ -71,12 +69,7 @@ def write_dim(spark: SparkSession, raw: DataFrame, spec: DimSpec, out_dir: str)
     return spark.read.parquet(path)
 
 
-def build_star(
-    spark: SparkSession,
-    raw: DataFrame,
-    out_dir: str,
-    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
-) -> DataFrame:
+def build_star(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:
     """Write the five dimensions, then the fact; return counts per written table.
 
     Returns rows (table_name, row_count, distinct_keys). Raises when a surrogate
@@ -86,7 +79,7 @@ def build_star(
         written = pool.map(lambda spec: write_dim(spark, raw, spec, out_dir), DIMENSIONS)
         dims = {spec.name: df for spec, df in zip(DIMENSIONS, written)}
     seen = Observation("raw_rows")
-    fact = build_fact(raw, dims, max_broadcast_rows).observe(seen, F.count(F.lit(1)).alias("rows"))
+    fact = build_fact(raw, dims).observe(seen, F.count(F.lit(1)).alias("rows"))
     write_parquet(fact, f"{out_dir}/{FACT_TABLE}")
     log.info("star build read %d raw rows", seen.get["rows"])
     return summarize(spark, out_dir)

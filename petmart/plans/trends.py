@@ -1,12 +1,12 @@
 """Revenue over time: month and year comparisons and a seasonality index.
 
-All three run on the per-month totals of the fact (a few rows per year), so the
-self-joins below join small frames.
+All run on the per-month totals of the fact (twelve rows a year), so a window over
+all of them is small.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -31,12 +31,15 @@ def _pct(change: str, base: str) -> F.Column:
     return safe_ratio(F.col(change) * F.lit(100), base)
 
 
+def _earlier(value: str, order: str, back: int) -> Column:
+    """The value of the row whose ``order`` is exactly ``back`` lower; NULL if there is none."""
+    return F.max(value).over(Window.orderBy(order).rangeBetween(-back, -back))
+
+
 def monthly_revenue_change(inp: MartInputs) -> DataFrame:
     """Each month's revenue against the calendar month before and a year before."""
-    m = _monthly(inp)
-    prev_m = m.select((F.col("_idx") + 1).alias("_idx"), F.col("monthly_revenue").alias("prev_month_revenue"))
-    prev_y = m.select((F.col("_idx") + 12).alias("_idx"), F.col("monthly_revenue").alias("prev_year_revenue"))
-    j = m.join(prev_m, "_idx", "left").join(prev_y, "_idx", "left")
+    j = _monthly(inp).withColumns({"prev_month_revenue": _earlier("monthly_revenue", "_idx", 1),
+                                   "prev_year_revenue": _earlier("monthly_revenue", "_idx", 12)})
     j = j.withColumn("mom_change", (F.col("monthly_revenue") - F.col("prev_month_revenue")).cast(CHANGE))
     j = j.withColumn("yoy_change", (F.col("monthly_revenue") - F.col("prev_year_revenue")).cast(CHANGE))
     return j.select(
@@ -51,8 +54,7 @@ def yearly_revenue_change(inp: MartInputs) -> DataFrame:
     y = inp.by("month").where(F.col("yr").isNotNull()).groupBy(F.col("yr").cast("int").alias("yr")).agg(
         F.sum("revenue_sum").cast(MONEY).alias("annual_revenue")
     )
-    prev = y.select((F.col("yr") + 1).alias("yr"), F.col("annual_revenue").alias("prev_year_revenue"))
-    j = y.join(prev, "yr", "left")
+    j = y.withColumn("prev_year_revenue", _earlier("annual_revenue", "yr", 1))
     j = j.withColumn("yoy_change", (F.col("annual_revenue") - F.col("prev_year_revenue")).cast(CHANGE))
     return j.select("yr", "annual_revenue", "prev_year_revenue", "yoy_change",
                     _pct("yoy_change", "prev_year_revenue").alias("yoy_pct"))

@@ -95,28 +95,25 @@ def test_rebuild_replaces_earlier_tables(spark, sf01):
     assert spark.read.parquet(os.path.join(out, "fact_sales")).count() == raw.count()
 
 
-def test_salted_lookup_gives_the_same_facts(spark, sf01):
-    """Forcing the shuffle path (no broadcast) with hot keys salted changes nothing."""
+def test_shuffled_lookups_give_the_same_facts(spark, sf01):
+    """Dimensions too large to broadcast change nothing, hot and NULL keys included."""
     raw = read_table(spark, sf01, "mock_data")
     a, b = tempfile.mkdtemp(prefix="star-"), tempfile.mkdtemp(prefix="star-")
     star.build_star(spark, raw, a)
-    star.build_star(spark, raw, b, max_broadcast_rows=0)
+    limits = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    try:
+        for name in limits:
+            spark.conf.set(name, "-1")
+        star.build_star(spark, raw, b)
+    finally:
+        for name in limits:
+            spark.conf.unset(name)
     fa = spark.read.parquet(f"{a}/fact_sales").drop("fact_id")
     fb = spark.read.parquet(f"{b}/fact_sales").drop("fact_id")
     assert fa.count() == raw.count()
     assert fa.exceptAll(fb).count() == 0 and fb.exceptAll(fa).count() == 0
 
 
-def test_salted_join_spreads_a_hot_key(spark):
-    from petmart.operators.lookup import salted_join
-
-    left = spark.createDataFrame([(1 if i % 3 else i, i) for i in range(3000)] + [(None, -1)], "k int, v int")
-    right = spark.createDataFrame([(k, f"d{k}") for k in range(3000)] + [(None, "null")], "rk int, d string")
-    got = salted_join(left, right, ["k"], ["rk"], "left", hot_share=0.1, buckets=8)
-    plain = left.join(right, left["k"] == right["rk"], "left")
-    assert got.exceptAll(plain).count() == 0 and plain.exceptAll(got).count() == 0
-
-
 def test_a_second_run_leaves_the_first_result_readable(spark, sf01, odd):
     from petmart import jobs
 
