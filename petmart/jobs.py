@@ -2,7 +2,8 @@
 
 Input tables are Parquet files ``<base_dir>/<table>.parquet``. Jobs that
 publish tables write under ``<spark.checkpoint.dir>/petmart/<job>/run-<id>`` and return
-the written rows or a summary of them.
+the written rows or a summary of them. The export load and the refresh go on from
+what their earlier runs over the same folder left.
 """
 
 from __future__ import annotations
@@ -12,11 +13,12 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 from petmart.plans import integrity, marts, merge, raw_quality, refresh, segments, shares, snowflake, star, trends
 from petmart.schema import DIM_BY_NAME, RAW_SCHEMA
 from petmart.sinks import shapes
-from petmart.sinks.tables import ensure_checkpoint_dir, fill_nulls, work_dir
+from petmart.sinks.tables import ensure_checkpoint_dir, fill_nulls, memory_dir, work_dir
 from petmart.sources import exports
 from petmart.sources.tables import read_star, read_table
 
@@ -24,9 +26,9 @@ from petmart.sources.tables import read_star, read_table
 def job(fn: Callable[[SparkSession, str], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
     """Mark an entry point: it gets a checkpoint folder before it runs."""
     @functools.wraps(fn)
-    def run(spark: SparkSession, base_dir: str) -> DataFrame:
+    def run(spark: SparkSession, base_dir: str, **options) -> DataFrame:
         ensure_checkpoint_dir(spark)
-        return fn(spark, base_dir)
+        return fn(spark, base_dir, **options)
     return run
 
 
@@ -199,17 +201,35 @@ def _deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "mock_csv")
 
 
-@job
-def csv_export_load(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Load the deliveries of ``mock_csv`` into a new raw table; return its rows."""
-    target = output_dir(spark, "csv_export_load")
-    exports.load_exports(spark, _deliveries(spark, base_dir), target)
+def _loaded(spark: SparkSession, target: str) -> DataFrame:
     loaded = exports.loaded_raw(spark, target)
     if loaded is None:
-        return spark.createDataFrame([], RAW_SCHEMA.add("file_name", "string"))
+        return spark.createDataFrame([], StructType([*RAW_SCHEMA.fields, StructField("file_name", StringType())]))
     return loaded
 
 
+@job
+def csv_export_load(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Load the new deliveries of ``mock_csv`` into the raw table in ``target``; return its rows.
+
+    Without ``target`` the table of earlier runs over ``base_dir`` is continued.
+    """
+    target = target or memory_dir(spark, "csv_export_load", base_dir)
+    exports.load_exports(spark, _deliveries(spark, base_dir), target)
+    return _loaded(spark, target)
+
+
+@job
+def csv_folder_load(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Load the new CSV files of ``folder`` into the raw table in ``target``; return its rows.
+
+    Without ``target`` the table of earlier runs over ``folder`` is continued.
+    """
+    target = target or memory_dir(spark, "csv_folder_load", folder)
+    exports.load_exports(spark, exports.deliveries_in(spark, folder), target)
+    return _loaded(spark, target)
+
+
 @job
 def csv_export_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
     return exports.export_inventory(_deliveries(spark, base_dir))
@@ -255,8 +275,11 @@ def marts_wide_column_export(spark: SparkSession, base_dir: str) -> DataFrame:
 
 @job
 def sales_refresh_run(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Load the exports of ``mock_csv``, build the star from them, build the marts."""
-    return refresh.run_refresh(spark, _deliveries(spark, base_dir), output_dir(spark, "sales_refresh_run"))
+    """Load the new exports of ``mock_csv``, build the star from all of them, build the marts.
+
+    A run that was stopped is continued by the next one over the same ``base_dir``.
+    """
+    return refresh.run_refresh(spark, _deliveries(spark, base_dir), memory_dir(spark, "sales_refresh_run", base_dir))
 
 
 @job

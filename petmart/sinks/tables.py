@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,6 +81,16 @@ def work_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+def memory_dir(spark: SparkSession, job: str, source: str) -> str:
+    """Where ``job`` keeps what later runs over the input folder ``source`` must know.
+
+    It lies beside the folders that Spark makes for each application, so a
+    restarted application finds it again.
+    """
+    shared = work_dir(spark).rpartition("/")[0]
+    return f"{shared}/petmart-{job}/{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there, in whatever store the path names."""
     where = spark._jvm.org.apache.hadoop.fs.Path(path)

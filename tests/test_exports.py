@@ -61,7 +61,7 @@ def test_odd_records(spark):
                                    ("a.csv", datetime.datetime(2025, 3, 2), body)], FILES_SCHEMA)
     classified = exports.classify(exports.split_records(exports.earliest_deliveries(files)))
     bad = {r.record_number: r.reason for r in exports.bad_records(classified).collect()}
-    assert bad == {2: "field_count", 3: "bad_value", 4: "field_count"}
+    assert bad == {2: "field_count", 3: "bad_value", 4: "unclosed_quote"}
     inv = {r.arrived_at.month: r for r in exports.export_inventory(files).collect()}
     assert inv[1].records == 5 and inv[1].good_records == 2 and inv[1].bad_records == 3
     assert inv[1].loaded and not inv[3].loaded and not inv[1].header_matches
@@ -94,14 +94,66 @@ def test_stopped_run_leaves_nothing_visible(spark, sf01):
     files = read_table(spark, sf01, "mock_csv")
     target = tempfile.mkdtemp(prefix="load-")
     classified = exports.classify(exports.split_records(exports.earliest_deliveries(files)))
-    exports.good_records(classified).withColumn("batch", F.lit("bstopped")).write.partitionBy("batch").parquet(
-        f"{target}/raw")
+    classified.select(*exports.STORED.names).write.parquet(f"{target}/records/batch=bstopped")
     assert exports.loaded_raw(spark, target) is None
     done = exports.load_exports(spark, files, target)
     assert exports.loaded_raw(spark, target).count() == done["good"]
     assert set(RAW_SCHEMA.fieldNames()) <= set(exports.loaded_raw(spark, target).columns)
 
 
+def test_a_file_loaded_by_two_runs_at_once_counts_once(spark, sf01):
+    files = read_table(spark, sf01, "mock_csv")
+    target = tempfile.mkdtemp(prefix="load-")
+    done = exports.load_exports(spark, files, target)
+    noted = spark.read.parquet(f"{target}/ledger")
+    own = noted.first().batch
+    spark.read.parquet(f"{target}/records/batch={own}").write.parquet(f"{target}/records/batch=z{own}")
+    spark.createDataFrame(noted.collect(), noted.schema).withColumn("batch", F.lit(f"z{own}")).write.mode("append").parquet(f"{target}/ledger")
+    assert exports.loaded_raw(spark, target).count() == done["good"]
+    assert exports.quarantine(spark, target).count() == done["bad"]
+
+
+def test_the_load_job_continues_its_table(spark, sf01):
+    from petmart import jobs
+
+    files = read_table(spark, sf01, "mock_csv")
+    last = F.col("file_name") == files.agg(F.max("file_name")).first()[0]
+    base = tempfile.mkdtemp(prefix="deliveries-")
+    files.where(~last).write.parquet(f"{base}/mock_csv.parquet")
+    first = jobs.csv_export_load(spark, base)
+    rows = first.count()
+    assert jobs.csv_export_load(spark, base).exceptAll(first).count() == 0
+    files.where(last).write.mode("append").parquet(f"{base}/mock_csv.parquet")
+    both = jobs.csv_export_load(spark, base)
+    whole = jobs.csv_export_load(spark, sf01, target=tempfile.mkdtemp(prefix="load-"))
+    assert rows < both.count() == whole.count() and both.exceptAll(whole).count() == 0
+
+
+def test_text_after_a_closing_quote_leaves_the_field_unclosed():
+    # made-up export text for the test
+    recs = list(split_body('h\n1,"a"b,"c\nd"\n2,"say ""x""\ntwice",\r\n3,"end"'))
+    assert recs == [('1,"a"b,"c', ["1", 'a"b,"c'], True), ('d"', ['d"'], False),
+                    ('2,"say ""x""\ntwice",', ["2", 'say "x"\ntwice', None], False), ('3,"end"', ["3", "end"], False)]
+
+
+def test_a_folder_of_files_is_loaded_once(spark):
+    import os
+
+    row = ",".join(["5", '" Ö\'Neil, (Jr.)"'] + [""] * 48)
+    folder, target = tempfile.mkdtemp(prefix="folder-"), tempfile.mkdtemp(prefix="load-")
+    # made-up export files for the test; the last one holds bytes that are no UTF-8
+    for path, rows in (("a b.csv", [row, row]), ("day 2/a b.csv", [row]), ("day 2/c%20.csv", [row, "6,x"])):
+        os.makedirs(os.path.dirname(f"{folder}/{path}"), exist_ok=True)
+        with open(f"{folder}/{path}", "wb") as f:
+            f.write("\n".join(["\ufeffid", *rows]).encode() + (b"\n\xff" if "c%" in path else b""))
+        if path == "a b.csv":
+            assert exports.load_exports(spark, exports.deliveries_in(spark, folder), target) == {"files": 1, "good": 2, "bad": 0}
+    assert exports.load_exports(spark, exports.deliveries_in(spark, folder), target) == {"files": 1, "good": 1, "bad": 2}
+    loaded = exports.loaded_raw(spark, target)
+    assert sorted(r.file_name for r in loaded.collect()) == ["a b.csv", "a b.csv", "c%20.csv"]
+    assert {r.customer_first_name for r in loaded.collect()} == {" Ö'Neil, (Jr.)"}
+
+
 def test_csv_files_read_with_spark_source(spark):
     import os
 

@@ -61,6 +61,20 @@ def test_refresh_resumes_after_a_stop(spark, sf01):
     assert resumed == once and len(once) == 18
     assert exports.loaded_raw(spark, f"{run}/load").count() == exports.loaded_raw(spark, f"{once_dir}/load").count()
     for name in ("rpt_time_monthly", "rpt_customer_avg_order"):
-        a = spark.read.parquet(f"{run}/marts/{name}")
-        b = spark.read.parquet(f"{once_dir}/marts/{name}")
+        a = spark.read.parquet(f"{refresh.version_dir(spark, run)}/marts/{name}")
+        b = spark.read.parquet(f"{refresh.version_dir(spark, once_dir)}/marts/{name}")
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_refresh_takes_in_exports_that_come_after_a_finished_run(spark, sf01):
+    files = read_table(spark, sf01, "mock_csv")
+    newest = files.agg(F.max("arrived_at")).first()[0]
+    run = tempfile.mkdtemp(prefix="refresh-")
+    refresh.run_refresh(spark, files.where(F.col("arrived_at") < newest), run)
+    before = refresh.version_dir(spark, run)
+    refresh.run_refresh(spark, files, run)
+    after = refresh.version_dir(spark, run)
+    facts = [spark.read.parquet(f"{v}/star/fact_sales").count() for v in (before, after)]
+    assert facts[0] < facts[1] == exports.loaded_raw(spark, f"{run}/load").count()
+    refresh.run_refresh(spark, files, run)
+    assert refresh.version_dir(spark, run) == after
