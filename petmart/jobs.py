@@ -15,10 +15,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from petmart.plans import integrity, marts, merge, raw_quality, refresh, segments, shares, snowflake, star, trends
+from petmart.plans import integrity, marts, merge, raw_quality, refresh, segments, sellers, shares, snowflake, star, trends
 from petmart.schema import DIM_BY_NAME, RAW_SCHEMA
 from petmart.sinks import shapes
-from petmart.sinks.tables import ensure_checkpoint_dir, fill_nulls, memory_dir, work_dir
+from petmart.sinks.tables import ensure_checkpoint_dir, fill_nulls, memory_dir, work_dir, write_parquet
 from petmart.sources import exports
 from petmart.sources.tables import read_star, read_table
 
@@ -140,6 +140,8 @@ def customer_geo_approx(spark, base_dir): return shares.customer_geo_approx(_inp
 @job
 def customer_rfm_segments(spark, base_dir): return segments.customer_rfm_segments(_inputs(spark, base_dir))
 @job
+def customer_cohort_retention(spark, base_dir): return segments.customer_cohort_retention(_inputs(spark, base_dir))
+@job
 def customer_spend_quantiles(spark, base_dir): return segments.customer_spend_quantiles(_inputs(spark, base_dir))
 @job
 def rating_extremes_topn(spark, base_dir): return segments.rating_extremes_topn(_inputs(spark, base_dir))
@@ -148,11 +150,22 @@ def product_ratings_per_product(spark, base_dir): return segments.product_rating
 @job
 def purchase_graph_edges(spark, base_dir): return segments.purchase_graph_edges(_inputs(spark, base_dir))
 @job
-def mart_revenue_coverage(spark, base_dir): return integrity.mart_revenue_coverage(_inputs(spark, base_dir))
+def mart_revenue_coverage(spark, base_dir):
+    return integrity.mart_revenue_coverage(marts.MartInputs.materialized(read_star(spark, base_dir)))
+
+
 @job
 def fact_orphan_keys(spark, base_dir): return integrity.fact_orphan_keys(read_star(spark, base_dir))
 
 
+@job
+def seller_mart(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the seller mart, in order of its key, and return it."""
+    path = output_dir(spark, "seller_mart")
+    write_parquet(sellers.seller_mart(read_star(spark, base_dir)), path, ["seller_key"])
+    return spark.read.parquet(path)
+
+
 @job
 def star_key_uniqueness_check(spark, base_dir):
     return integrity.star_key_uniqueness_check(read_star(spark, base_dir))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from petmart.functions import safe_ratio
 from petmart.operators.lookup import attach_row
 from petmart.operators.ranking import count_before
 from petmart.plans.marts import MartInputs, _customers_joined, rpt_customer_avg_order, rpt_quality_extremes
@@ -52,6 +53,25 @@ def customer_rfm_segments(inp: MartInputs) -> DataFrame:
     ))
 
 
+def customer_cohort_retention(inp: MartInputs) -> DataFrame:
+    """How many customers first seen in a month buy again in each later month, and for how much.
+
+    Sales are first reduced per customer and month, so even the most frequent
+    customer is a few rows when the cohorts are formed.
+    """
+    month = (F.year("sale_date") * 12 + F.month("sale_date") - 1).alias("month")
+    keys = inp.star.customers.where("customer_nk is not null").select("customer_key", "customer_nk")
+    per_month = (inp.star.facts.where("sale_date is not null").groupBy("customer_key", month).agg(F.sum("revenue").alias("revenue"))
+                 .join(keys, "customer_key").groupBy("customer_nk", "month").agg(F.sum("revenue").alias("revenue")))
+    first = F.min("month").over(Window.partitionBy("customer_nk"))
+    active = per_month.withColumn("cohort", first).groupBy("cohort", (F.col("month") - F.col("cohort")).alias("months_since")).agg(
+        F.count(F.lit(1)).alias("active_customers"), F.sum("revenue").cast(MONEY).alias("revenue"))
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort"))
+    return active.withColumn("cohort_customers", size).select(
+        F.floor(F.col("cohort") / 12).cast("int").alias("cohort_yr"), (F.col("cohort") % 12 + 1).alias("cohort_mn"), "months_since",
+        "cohort_customers", "active_customers", safe_ratio("active_customers", "cohort_customers").alias("retention"), "revenue")
+
+
 def customer_spend_quantiles(inp: MartInputs, accuracy: int = 10_000) -> DataFrame:
     """Approximate quantiles of customer lifetime spend (rank error about 1/accuracy)."""
     spend = rpt_customer_avg_order(inp).where(F.col("total_spent").isNotNull())
