@@ -1,12 +1,15 @@
 """Main text of web pages, found by deducing the template that pages of a host share.
 
-Pages of one host come from a few templates. Markup that belongs to a template
-occurs equally often in the same pages, so the elements of a host fall into
-equivalence classes by their occurrence vectors. An element is part of the
-template if its opening and closing tags are in one class; such elements nest
-by their path. What is left between them are slots that each page fills. Slots
-inside menus, adverts and the like are dropped, as are slots that are mostly
-links over the whole host, and the rest is the page's text.
+Pages of one host come from a few templates. What belongs to a template occurs
+equally often in the same pages, so the tokens of a host, its elements and blocks
+of text, fall into equivalence classes by their occurrence vectors. An element is
+part of the template if its opening and closing tags are in one class; such
+elements nest by their path. A text is part of it if most pages with the element
+around it repeat the text there, or if its class holds an element, as on a host
+with several kinds of pages. Template text is dropped wherever it stands. What is
+left are slots that each page fills. Slots inside menus, adverts and the like are
+dropped, as are slots that are mostly links over the whole host, and the rest is
+the page's text.
 
 Occurrence vectors are never gathered: an exclusive-or of one hash for each page
 and count stands for the vector, whatever the number of pages.
@@ -24,7 +27,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from petmart.llm.tasks import stored, text_bytes
+from petmart.llm.tasks import slices, stored, text_bytes
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
@@ -45,6 +48,11 @@ ASIDE = set("ad ads advert advertisement advertising aside banner breadcrumb bre
 HEADERS = {"header", "masthead"}  # only outside the main element, where they don't hold its title
 MAIN = {"article", "main"}
 MAX_LINK_SHARE = 0.6
+# a text is template only if about so many different pages have it; fewer may just quote each other
+LEAST_PAGES = 8
+# and if it is on this share of the pages with the element around it, or on the smaller one together with an element
+REPEATED_SHARE = 0.5
+CLASS_SHARE = 0.1
 ROLES = "host string, skip array<string>, main array<string>"
 
 
@@ -94,39 +102,69 @@ def walk(page: str) -> Iterator[tuple[str, str, str, bool]]:
 
 
 def deduce_templates(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """The layout elements of each host: ``host, path, class_id, pages, text_chars, link_chars, is_template``.
+    """The tokens of each host: ``host, path, block, class_id, pages, seen, text_chars, link_chars, is_template``.
 
-    ``class_id`` is equal for elements that occur equally often in the same pages.
+    A token is a layout element, or a text that several pages have at ``path``;
+    ``block`` is the text's ``block_id``, and NULL for an element. The path of a
+    whole page is empty. ``class_id`` is equal for tokens that occur equally often
+    in the same pages. ``seen`` has a bit set for each different page, of 63, so
+    copies of one page count once.
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["host", "path", "class_id", "close_id", "pages", "text_chars", "link_chars"]
-        for batch in batches:
-            found: dict[tuple[str, str], list[int]] = {}
-            for host, key, page in zip(batch.column("host").to_pylist(), batch.column("page").to_pylist(),
-                                       text_bytes(batch.column("html"))):
-                opened, closed, texts, linked = Counter(), Counter(), Counter(), Counter()
+        names = ["host", "path", "block", "class_id", "close_id", "seen", "pages", "text_chars", "link_chars"]
+        types = [pa.string()] * 2 + [pa.int64()] * 7
+        for batch in slices(batches):
+            found: dict[tuple[str, str, int | None], list[int]] = {}
+            for host, key, source, page in zip(*(batch.column(c).to_pylist() for c in ("host", "page", "source")),
+                                               text_bytes(batch.column("html"))):
+                opened, closed, texts, linked, parts = Counter({("", None): 1}), Counter({("", None): 1}), Counter(), Counter(), []
                 for kind, path, text, in_link in walk((page or b"").decode("utf-8", "replace")):
                     if kind == "text":
-                        texts[path] += (size := len(text.strip()))
-                        linked[path] += size * in_link
-                    elif kind != "break":
-                        (opened if kind == "open" else closed)[path] += 1
-                for path in opened:
-                    row = found.setdefault((host, path), [0] * 5)
-                    row[0] ^= _occurrence(key, opened[path])
-                    row[1] ^= _occurrence(key, closed[path])
-                    row[2:] = row[2] + 1, row[3] + texts[path], row[4] + linked[path]
+                        parts.append(text)
+                        texts[path, None] += (size := len(text.strip()))
+                        linked[path, None] += size * in_link
+                    elif kind == "break":
+                        if block := joined(parts):
+                            opened[path, block_id(path, block)] += 1
+                        parts = []
+                    else:
+                        (opened if kind == "open" else closed)[path, None] += 1
+                for token, count in opened.items():
+                    row = found.setdefault((host, *token), [0] * 6)
+                    row[0] ^= _occurrence(key, count)
+                    row[1] ^= _occurrence(key, closed[token])
+                    row[2] |= 1 << source % 63
+                    row[3:] = row[3] + 1, row[4] + texts[token], row[5] + linked[token]
             rows = [(*k, *v) for k, v in found.items()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
-                zip(*rows) if rows else [[]] * 7, [pa.string()] * 2 + [pa.int64()] * 5)], names=names)
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 9, types)], names=names)
+
+    keys = [F.xxhash64(F.col(url_col), F.col(html_col)).alias("page"), F.xxhash64(F.col(html_col)).alias("source")]
+    counted = pages.select(host_of(F.col(url_col)).alias("host"), *keys, F.col(html_col).alias("html")).mapInArrow(
+        run, "host string, path string, block long, class_id long, close_id long, seen long, pages long, text_chars long, link_chars long")
+    is_element, often = F.col("block").isNull(), F.bit_count("seen") >= LEAST_PAGES
+    tokens = stored(counted.groupBy("host", "path", "block")
+                    .agg(*[F.bit_xor(c).alias(c) for c in ("class_id", "close_id")], F.bit_or("seen").alias("seen"),
+                         *[F.sum(c).alias(c) for c in ("pages", "text_chars", "link_chars")])
+                    .where(is_element | often), "tokens")
+    elements = tokens.where(is_element).withColumn("is_template", F.col("class_id") == F.col("close_id")).drop("close_id")
+    around = elements.select("host", "path", F.col("pages").alias("around"))
+    # repeated rows cancel out in class_id, so the other two take part in comparing classes
+    same_class = ["host", "class_id", "pages", "seen"]
+    classes = elements.where(often & F.col("is_template")).select(*same_class).distinct().withColumn("with_element", F.lit(True))
+    share = F.col("pages") / F.col("around")
+    texts = (tokens.where(~is_element).drop("close_id").join(around, ["host", "path"]).join(classes, same_class, "left")
+             .withColumn("is_template", (share >= REPEATED_SHARE) | (F.col("with_element").isNotNull() & (share >= CLASS_SHARE))))
+    return elements.unionByName(texts.select(*elements.columns))
+
+
+def joined(parts: list[str]) -> str:
+    """One block of text from its pieces of page source."""
+    return " ".join(html.unescape("".join(parts)).split())
 
-    page = F.xxhash64(F.col(url_col), F.col(html_col)).alias("page")
-    counted = pages.select(host_of(F.col(url_col)).alias("host"), page, F.col(html_col).alias("html")).mapInArrow(
-        run, "host string, path string, class_id long, close_id long, pages long, text_chars long, link_chars long")
-    return (counted.groupBy("host", "path")
-            .agg(*[F.bit_xor(c).alias(c) for c in ("class_id", "close_id")],
-                 *[F.sum(c).alias(c) for c in ("pages", "text_chars", "link_chars")])
-            .withColumn("is_template", F.col("class_id") == F.col("close_id")).drop("close_id"))
+
+def block_id(path: str, block: str) -> int:
+    """A signed hash of a text and the elements around it."""
+    return xxhash.xxh64_intdigest(f"{path}\n{block}".encode("utf-8", "replace")) - (1 << 63)
 
 
 def _occurrence(page: int, count: int) -> int:
@@ -139,31 +177,36 @@ def host_of(url: Column) -> Column:
 
 
 def slot_roles(templates: DataFrame) -> DataFrame:
-    """For each host, the template elements whose slots are skipped, and those that hold the main text."""
+    """For each host, the template elements whose slots are skipped, those that hold the main text, and the template's texts."""
     own = F.array_distinct(F.split(F.element_at(F.split("path", "/"), -1), r"\."))
     around = F.split(F.regexp_replace("path", r"/[^/]*$", ""), r"[/.]")
     in_main = F.arrays_overlap(around, _words(MAIN))
     is_main = F.arrays_overlap(own, _words(MAIN)) & ~in_main
     links = (F.col("link_chars") > MAX_LINK_SHARE * F.col("text_chars")) & ~in_main
     skip = F.arrays_overlap(own, _words(ASIDE)) | (F.arrays_overlap(own, _words(HEADERS)) & ~in_main) | links
+    is_element = F.col("block").isNull()
     return (templates.where("is_template").groupBy("host")
-            .agg(F.collect_set(F.when(skip & ~is_main, F.col("path"))).alias("skip"),
-                 F.collect_set(F.when(is_main, F.col("path"))).alias("main")))
+            .agg(F.collect_set(F.when(is_element & skip & ~is_main, F.col("path"))).alias("skip"),
+                 F.collect_set(F.when(is_element & is_main, F.col("path"))).alias("main"),
+                 F.collect_set("block").alias("texts")))
 
 
 def _words(words: set[str]):
     return F.array(*map(F.lit, sorted(words)))
 
 
-def main_text(page: str, skip: set[str], main: set[str]) -> str:
-    """Text blocks of the slots that are left, one per line; only of the main elements if the page has any."""
+def main_text(page: str, skip: set[str], main: set[str], texts: set[int]) -> str:
+    """Text blocks of the slots that are left, one per line; only of the main elements if the page has any.
+
+    ``texts`` has the ``block_id`` of each text that belongs to the template.
+    """
     everything, inside, parts, skipped, mains, seen = [], [], [], 0, 0, False
     for kind, path, text, _ in walk(page):
         if kind == "text":
             if not skipped:
                 parts.append(text)
         elif kind == "break":
-            if block := " ".join(html.unescape("".join(parts)).split()):
+            if (block := joined(parts)) and not (texts and block_id(path, block) in texts):
                 everything.append(block)
                 if mains:
                     inside.append(block)
@@ -188,12 +231,12 @@ def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "h
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text((page or b"").decode("utf-8", "replace"), set(skip or ()), set(main or ()))
-                     for page, skip, main in zip(text_bytes(batch.column("_html")), batch.column("_skip").to_pylist(),
-                                                 batch.column("_main").to_pylist())]
+            roles_of = zip(*(batch.column(c).to_pylist() for c in ("_skip", "_main", "_texts")))
+            texts = [main_text((page or b"").decode("utf-8", "replace"), *(set(r or ()) for r in own_roles))
+                     for page, own_roles in zip(text_bytes(batch.column("_html")), roles_of)]
             yield pa.RecordBatch.from_pydict({n: batch.column(n) for n in names} | {"text": pa.array(texts, pa.string())})
 
     own = pages.withColumn("_host", host_of(F.col(url_col)))
-    joined = own.join(roles.select(F.col("host").alias("_host"), F.col("skip").alias("_skip"), F.col("main").alias("_main")),
-                      "_host", "left").select(*names, F.col(html_col).alias("_html"), "_skip", "_main")
-    return joined.mapInArrow(run, joined.select(*names, F.lit("").alias("text")).schema)
+    known = own.join(roles.select(*[F.col(c).alias(f"_{c}") for c in ("host", "skip", "main", "texts")]), "_host", "left")
+    sources = known.select(*names, F.col(html_col).alias("_html"), "_skip", "_main", "_texts")
+    return sources.mapInArrow(run, sources.select(*names, F.lit("").alias("text")).schema)

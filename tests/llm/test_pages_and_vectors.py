@@ -55,6 +55,19 @@ def test_main_text_leaves_the_template_out(spark):
     assert templates.extract_main_text(df.limit(0)).count() == 0
 
 
+def test_text_that_pages_repeat_is_template_whatever_its_element_is_called(spark):
+    notice = "<div class=box><p>We moved to a new address.</div>"
+    rows = [(i, f"http://plain.org/{i}", f"<body>{notice}<div class=entry><p>Plain {i}</div></body>") for i in range(30)]
+    rows += [(100 + i, f"http://main.org/{i}", f"<body><article><p>Main {i}{notice * (i != 7)}<p>End {i}</article></body>") for i in range(30)]
+    # every fifth page is of another kind, with a line of its own beside its element
+    rows += [(200 + i, f"http://kinds.org/{i}", "<body>" + "<p>In stock<section class=item></section>" * (i % 5 == 0) + f"<p>Kind {i}</body>")
+             for i in range(100)]
+    rows += [(300 + i, f"http://copies.org/{i}", "<body><p>Copied often</body>") for i in range(30)]  # one page under many addresses
+    got = {r.page_id: r.text for r in templates.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(got[i] == f"Plain {i}" and got[100 + i] == f"Main {i}\nEnd {i}" and got[300 + i] == "Copied often" for i in range(30))
+    assert all(got[200 + i] == f"Kind {i}" for i in range(100))
+
+
 def vectors(spark, rows):
     return spark.createDataFrame([(i, None if v is None else [None if x is None else float(x) for x in v], 0) for i, v in rows],
                                  "vec_id long, embedding array<float>, score int")
