@@ -3,8 +3,8 @@
 Pages of one host come from a few templates. What belongs to a template occurs
 equally often in the same pages, so the tokens of a host, its elements and blocks
 of text, fall into equivalence classes by their occurrence vectors. An element is
-part of the template if its opening and closing tags are in one class; such
-elements nest by their path. A text is part of it if most pages with the element
+part of the template if its opening and closing tags occur equally often in most
+of its pages; such elements nest by their path. A text is part of it if most pages with the element
 around it repeat the text there, or if its class holds an element, as on a host
 with several kinds of pages. Template text is dropped wherever it stands. What is
 left are slots that each page fills. Slots inside menus, adverts and the like are
@@ -48,6 +48,7 @@ ASIDE = set("ad ads advert advertisement advertising aside banner breadcrumb bre
 HEADERS = {"header", "masthead"}  # only outside the main element, where they don't hold its title
 MAIN = {"article", "main"}
 MAX_LINK_SHARE = 0.6
+BALANCED_SHARE = 0.5  # of the pages with an element, those that close it themselves each time
 # a text is template only if about so many different pages have it; fewer may just quote each other
 LEAST_PAGES = 8
 # and if it is on this share of the pages with the element around it, or on the smaller one together with an element
@@ -67,8 +68,8 @@ def walk(page: str) -> Iterator[tuple[str, str, str, bool]]:
 
     Kinds: ``open`` and ``close`` of a layout element, ``text``, and ``break``
     where a block of text ends. ``path`` names the layout elements around it. An
-    element that only an outer one closes has no ``close``, but one that the end
-    of the page cuts off has.
+    element that only an outer one closes has an ``end`` in place of ``close``, but
+    one that the end of the page cuts off has a ``close``.
     """
     stack: list[tuple[str, str]] = []
     path, at, links = "", 0, 0
@@ -90,6 +91,7 @@ def walk(page: str) -> Iterator[tuple[str, str, str, bool]]:
             yield "open", path, "", False
         elif any(name == n for n, _ in stack):
             while stack[-1][0] != name:
+                yield "end", path, "", False
                 path = stack.pop()[1]
             yield "close", path, "", False
             path = stack.pop()[1]
@@ -111,7 +113,7 @@ def deduce_templates(pages: DataFrame, url_col: str = "url", html_col: str = "ht
     copies of one page count once.
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["host", "path", "block", "class_id", "close_id", "seen", "pages", "text_chars", "link_chars"]
+        names = ["host", "path", "block", "class_id", "seen", "balanced", "pages", "text_chars", "link_chars"]
         types = [pa.string()] * 2 + [pa.int64()] * 7
         for batch in slices(batches):
             found: dict[tuple[str, str, int | None], list[int]] = {}
@@ -127,32 +129,32 @@ def deduce_templates(pages: DataFrame, url_col: str = "url", html_col: str = "ht
                         if block := joined(parts):
                             opened[path, block_id(path, block)] += 1
                         parts = []
-                    else:
+                    elif kind != "end":
                         (opened if kind == "open" else closed)[path, None] += 1
                 for token, count in opened.items():
                     row = found.setdefault((host, *token), [0] * 6)
                     row[0] ^= _occurrence(key, count)
-                    row[1] ^= _occurrence(key, closed[token])
-                    row[2] |= 1 << source % 63
-                    row[3:] = row[3] + 1, row[4] + texts[token], row[5] + linked[token]
+                    row[1] |= 1 << source % 63
+                    row[2:] = row[2] + (closed[token] == count), row[3] + 1, row[4] + texts[token], row[5] + linked[token]
             rows = [(*k, *v) for k, v in found.items()]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 9, types)], names=names)
 
     keys = [F.xxhash64(F.col(url_col), F.col(html_col)).alias("page"), F.xxhash64(F.col(html_col)).alias("source")]
     counted = pages.select(host_of(F.col(url_col)).alias("host"), *keys, F.col(html_col).alias("html")).mapInArrow(
-        run, "host string, path string, block long, class_id long, close_id long, seen long, pages long, text_chars long, link_chars long")
+        run, "host string, path string, block long, class_id long, seen long, balanced long, pages long, text_chars long, link_chars long")
     is_element, often = F.col("block").isNull(), F.bit_count("seen") >= LEAST_PAGES
     tokens = stored(counted.groupBy("host", "path", "block")
-                    .agg(*[F.bit_xor(c).alias(c) for c in ("class_id", "close_id")], F.bit_or("seen").alias("seen"),
-                         *[F.sum(c).alias(c) for c in ("pages", "text_chars", "link_chars")])
+                    .agg(F.bit_xor("class_id").alias("class_id"), F.bit_or("seen").alias("seen"),
+                         *[F.sum(c).alias(c) for c in ("balanced", "pages", "text_chars", "link_chars")])
                     .where(is_element | often), "tokens")
-    elements = tokens.where(is_element).withColumn("is_template", F.col("class_id") == F.col("close_id")).drop("close_id")
+    balanced = F.col("balanced") >= BALANCED_SHARE * F.col("pages")
+    elements = tokens.where(is_element).withColumn("is_template", balanced).drop("balanced")
     around = elements.select("host", "path", F.col("pages").alias("around"))
     # repeated rows cancel out in class_id, so the other two take part in comparing classes
     same_class = ["host", "class_id", "pages", "seen"]
     classes = elements.where(often & F.col("is_template")).select(*same_class).distinct().withColumn("with_element", F.lit(True))
     share = F.col("pages") / F.col("around")
-    texts = (tokens.where(~is_element).drop("close_id").join(around, ["host", "path"]).join(classes, same_class, "left")
+    texts = (tokens.where(~is_element).drop("balanced").join(around, ["host", "path"]).join(classes, same_class, "left")
              .withColumn("is_template", (share >= REPEATED_SHARE) | (F.col("with_element").isNotNull() & (share >= CLASS_SHARE))))
     return elements.unionByName(texts.select(*elements.columns))
 
@@ -168,7 +170,7 @@ def block_id(path: str, block: str) -> int:
 
 
 def _occurrence(page: int, count: int) -> int:
-    return xxhash.xxh64_intdigest(f"{page}:{count}") - (1 << 63) if count else 0
+    return xxhash.xxh64_intdigest(f"{page}:{count}") - (1 << 63)
 
 
 def host_of(url: Column) -> Column:
@@ -198,25 +200,46 @@ def _words(words: set[str]):
 def main_text(page: str, skip: set[str], main: set[str], texts: set[int]) -> str:
     """Text blocks of the slots that are left, one per line; only of the main elements if the page has any.
 
-    ``texts`` has the ``block_id`` of each text that belongs to the template.
+    ``texts`` has the ``block_id`` of each text that belongs to the template. A
+    skipped element that the page never closes reaches to the end of the outer one.
+    Outside the main element that may be the rest of the page, so its text stays.
     """
-    everything, inside, parts, skipped, mains, seen = [], [], [], 0, 0, False
+    parts, mains = [], 0
+    slots = [Slot()]  # the page, and the skipped elements that are open
     for kind, path, text, _ in walk(page):
         if kind == "text":
-            if not skipped:
-                parts.append(text)
+            parts.append(text)
         elif kind == "break":
             if (block := joined(parts)) and not (texts and block_id(path, block) in texts):
-                everything.append(block)
+                slots[-1].everything.append(block)
                 if mains:
-                    inside.append(block)
+                    slots[-1].inside.append(block)
             parts = []
-        else:
-            step = 1 if kind == "open" else -1
-            skipped = max(0, skipped + step * (path in skip))
-            mains = max(0, mains + step * (path in main))
-            seen = seen or mains > 0
-    return "\n".join(inside if seen else everything)
+        elif kind == "open":
+            if path in skip:
+                slots.append(Slot())
+            elif path in main:
+                mains += 1
+                slots[-1].has_main = True
+        elif path in skip:
+            slot = slots.pop()
+            if kind == "end" and not mains:
+                slots[-1].take(slot)
+        elif path in main:
+            mains -= 1
+    return "\n".join(slots[0].inside if slots[0].has_main else slots[0].everything)
+
+
+class Slot:
+    """Text blocks of a part of a page: all of them, and those inside a main element."""
+
+    def __init__(self):
+        self.everything, self.inside, self.has_main = [], [], False
+
+    def take(self, other: Slot) -> None:
+        self.everything += other.everything
+        self.inside += other.inside
+        self.has_main |= other.has_main
 
 
 def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:

@@ -68,6 +68,19 @@ def test_text_that_pages_repeat_is_template_whatever_its_element_is_called(spark
     assert all(got[200 + i] == f"Kind {i}" for i in range(100))
 
 
+def test_one_page_with_unclosed_elements_leaves_the_template_as_it_is(spark):
+    page = "<body><nav>Menu {i}</nav><article><p>Main {i}<div class=comments>Nice {i}</div></article><p>Beside {i}</body>"
+    pages = [page.format(i=i) for i in range(20)]
+    pages[3] = pages[3].replace("</div>", "")
+    pages[4] = pages[4].replace("</article>", "")
+    pages[5] = pages[5].replace("</nav>", "")
+    pages.append("<body><nav>Menu<div class=entry><p>Only text</div></body>")
+    rows = [(i, f"http://a.org/{i}", p) for i, p in enumerate(pages)]
+    got = {r.page_id: r.text for r in templates.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    want = {i: f"Main {i}" for i in range(20)} | {4: "Main 4\nBeside 4", 20: "Menu\nOnly text"}
+    assert got == want
+
+
 def vectors(spark, rows):
     return spark.createDataFrame([(i, None if v is None else [None if x is None else float(x) for x in v], 0) for i, v in rows],
                                  "vec_id long, embedding array<float>, score int")
