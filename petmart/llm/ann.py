@@ -23,8 +23,8 @@ PIVOTS = 256
 NEAREST_PIVOTS = 32
 BLOCK_ROWS = 16384
 QUERY_ROWS = 1024
-RERANK_SHARE = 0.3
-RERANK_LEAST = 1024
+RERANK_SHARE = 0.52  # of every block, so that recall doesn't fall as a table grows
+RERANK_LEAST = 1024  # small blocks are compared whole
 
 
 def usable_vectors(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:

@@ -104,6 +104,18 @@ def test_neighbours_of_small_tables_are_exact(spark):
     assert ann.nearest_neighbours(df.limit(0), df).count() == 0
 
 
+def test_recall_does_not_fall_in_large_blocks():
+    rng = np.random.default_rng(6)
+    found = rng.normal(size=(12000, 64))
+    found /= np.linalg.norm(found, axis=1, keepdims=True)
+    asked = np.arange(len(found) - 100, len(found))  # none of them is a pivot
+    result = ann.IndexBlock(np.arange(len(found)), found, found[:ann.PIVOTS]).search(asked, found[asked], 20, ann.RERANK_SHARE).to_pydict()
+    exact = found[asked] @ found.T
+    exact[np.arange(len(asked)), asked] = -9
+    want = {(int(q), int(i)) for q, row in zip(asked, exact) for i in np.argsort(-row)[:20]}
+    assert len(want & set(zip(result["query_id"], result["id"]))) >= 0.98 * len(want)
+
+
 def test_recall_on_many_vectors():
     rng = np.random.default_rng(6)
     found = rng.normal(size=(12000, 64)).astype(np.float32).astype(float)
