@@ -31,10 +31,11 @@ def keep_good_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> Data
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """The document with the smallest id of each near-duplicate group.
 
-    Documents without an id rank last in their group, by the hash of their text.
+    Documents without an id rank last in their group. Different rows with one id
+    are told apart, and ranked, by a hash of the row.
     """
-    by_text = F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
-    keyed = docs.withColumn("_key", F.coalesce("doc_id", by_text))
+    rank = F.struct(F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("id"), F.xxhash64(*docs.columns).alias("row"))
+    keyed = docs.withColumn("_key", rank)
     groups = simhash.near_duplicates(keyed, id_col="_key", shingle_words=3, max_bits=3)
     firsts = groups.where("_key = component_id").select("_key")
     return keyed.join(firsts, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)

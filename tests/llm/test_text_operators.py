@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 import xxhash
 
+import corpus_pipeline
 from petmart.llm import bpe, chat, chunk_dedup, packing, quality, simhash, toxicity
 
 ALPHABET = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu xi omicron pi rho sigma tau".split()
@@ -60,6 +61,14 @@ def test_near_duplicates_equal_comparison_of_all_pairs(spark):
     assert simhash.near_duplicates(documents(spark, []).limit(0)).count() == 0
 
 
+def test_one_document_of_each_group_of_near_copies_stays_though_ids_repeat(spark):
+    a, b, c, d = (words(s, 80) for s in range(70, 74))
+    rows = [(1, a), (1, b), (1, c), (0, a), (None, a), (None, d), (None, d), (2, c), (2, c)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, docs, "").collect()
+    assert sorted((r.text, r.doc_id) for r in kept) == sorted([(a, 0), (b, 1), (c, 1), (d, None)])
+
+
 def test_tiles_link_what_all_pairs_link():
     rng = np.random.default_rng(3)
     centre = rng.integers(-(1 << 63), (1 << 63) - 1, 40)
