@@ -13,11 +13,27 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from petmart.llm import ann, bpe, chat, chunk_dedup, packing, quality, simhash, templates, toxicity, warc
+from petmart.llm import (
+    ann,
+    bpe,
+    chat,
+    chunk_dedup,
+    importance,
+    packing,
+    phrases,
+    quality,
+    simhash,
+    templates,
+    toxicity,
+    urls,
+    warc,
+)
 from petmart.sinks.tables import work_dir
 from petmart.sources.tables import read_table
 
 DOCUMENT_END = 2
+# hosts and starts of paths; the longest that fits a page decides
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
 
 def _tokenizer(name: str, folder: str | None) -> str:
@@ -111,3 +127,19 @@ def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every text of ``documents``."""
     groups = simhash.near_duplicates(read_table(spark, base_dir, "documents"))
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def documents_like_benchmark(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Draw a tenth of ``documents``, those whose words are most like the texts of ``benchmark`` first."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    return importance.resample(docs, read_table(spark, base_dir, "benchmark"))
+
+
+def page_url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether to keep each of ``pages`` by its URL alone."""
+    return urls.judge_urls(read_table(spark, base_dir, "pages").select("page_id", "url"), URL_RULES)
+
+
+def document_phrases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language of ``documents``."""
+    return phrases.mine_phrases(read_table(spark, base_dir, "documents"))
