@@ -3,7 +3,8 @@
 Every word starts one window of up to ``MAX_WORDS`` words, padded where its piece
 of text ends. Only these longest windows are counted. A shorter phrase occurs
 exactly where a window begins with it, so Spark's ROLLUP over the window's
-columns gives the counts of all shorter phrases and words too.
+columns gives the counts of all shorter phrases and words too. Windows of a
+single word have nothing to roll up and are added to the counts of words.
 
 Most windows occur once, and would make the largest shuffle. A phrase can't be
 more frequent than any two neighbouring words in it, so pairs are counted
@@ -22,11 +23,12 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from petmart.llm.tasks import SLICE_BYTES, stored, text_bytes
+from petmart.llm.tasks import stored, text_bytes
 
 MAX_WORDS = 4
 WORDS = [f"w{i}" for i in range(1, MAX_WORDS + 1)]
 FILTER_BITS = 1 << 26
+SLICE_BYTES = 4 << 20  # of text worked on at once
 BREAK = b"."
 # pieces end at .,;:!? and at line breaks; A-Z are lower-cased
 PIECES = bytes(b + 32 if 65 <= b <= 90 else 46 if b in b".,;:!?\n\v\f\r" else b for b in range(256))
@@ -128,13 +130,19 @@ def count_phrases(texts: DataFrame, least: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.repeat(group, len(n)), *(known.take(pa.array(c)) for c in rows), pa.array(n, pa.int64())],
                                              names=["group", *WORDS, "n"])
 
-    counted = texts.mapInArrow(run, f"group string, {', '.join(f'{w} string' for w in WORDS)}, n long")
-    summed = counted.rollup("group", *WORDS).agg(F.sum("n").alias("n"), F.grouping_id().alias("id"))
+    counted = stored(texts.mapInArrow(run, f"group string, {', '.join(f'{w} string' for w in WORDS)}, n long"), "windows")
+    alone = F.col(WORDS[1]) == ""
+    summed = counted.where(~alone).rollup("group", *WORDS).agg(F.sum("n").alias("n"), F.grouping_id().alias("id"))
     # the grouping id has a bit for each column that was summed over, the last column lowest
-    size = MAX_WORDS - F.bit_count("id")
-    last_word = F.coalesce(*[F.col(w) for w in reversed(WORDS)], F.lit("none"))
-    return (summed.withColumn("size", size).where((F.col("size") >= 0) & (last_word != "") & ((F.col("n") >= least) | (F.col("size") == 0)))
-            .select("group", "size", F.concat_ws(" ", *WORDS).alias("phrase"), "n"))
+    sized = summed.withColumn("size", MAX_WORDS - F.bit_count("id")).where("size >= 1")
+    last_word = F.coalesce(*[F.col(w) for w in reversed(WORDS)])
+    begun = sized.where((last_word != "") & ((F.col("size") == 1) | (F.col("n") >= least))).select(
+        "group", "size", F.concat_ws(" ", *WORDS).alias("phrase"), "n")
+    # a word before the end of its window begins no phrase, so it needs no shorter prefixes
+    single = counted.where(alone).select("group", F.lit(1).alias("size"), F.col(WORDS[0]).alias("phrase"), "n")
+    found = begun.unionByName(single).groupBy("group", "size", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    totals = counted.groupBy("group").agg(F.sum("n").alias("n"))
+    return found.unionByName(totals.select("group", F.lit(0).alias("size"), F.lit("").alias("phrase"), "n"))
 
 
 def _words(phrase: Column, first: Column | int, size: Column) -> Column:
