@@ -7,10 +7,10 @@ columns gives the counts of all shorter phrases and words too. Windows of a
 single word have nothing to roll up and are added to the counts of words.
 
 Most windows occur once, and would make the largest shuffle. A phrase can't be
-more frequent than any two neighbouring words in it, so pairs are counted
-first, by hash, and windows end before a pair that is too rare. A table of bits,
-whose size is fixed, tells the frequent pairs; where two pairs share a bit a
-window may be longer than needed, which changes no result.
+more frequent than any shorter run of words in it, so runs of two and then three
+words are counted first, by hash, and windows end before a run that is too rare.
+A table of bits, whose size is fixed, tells the frequent runs; where two share a
+bit a window may be longer than needed, which changes no result.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from petmart.llm.tasks import stored, text_bytes
 
 MAX_WORDS = 4
 WORDS = [f"w{i}" for i in range(1, MAX_WORDS + 1)]
+FILTER_WORDS = 3
 FILTER_BITS = 1 << 26
 SLICE_BYTES = 4 << 20  # of text worked on at once
 BREAK = b"."
@@ -73,24 +74,46 @@ def _numbered(waiting: dict[str, list[bytes]]) -> Iterator[tuple[str, np.ndarray
             at = end
 
 
-def pair_hashes(group: str, found: np.ndarray, words: list[bytes]) -> np.ndarray:
-    """A hash for each word with the next one, 0 where either ends a piece."""
+def run_hashes(group: str, found: np.ndarray, words: list[bytes], size: int) -> np.ndarray:
+    """A hash for each run of ``size`` words, 0 where it would go over the end of a piece."""
     own = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    mixed = own[found[:-1]] * np.uint64(0x9E3779B97F4A7C15) + own[found[1:]] + np.uint64(xxhash.xxh3_64_intdigest(group.encode()))
-    mixed ^= mixed >> np.uint64(32)
-    return np.where((found[:-1] > 0) & (found[1:] > 0), mixed | np.uint64(1), np.uint64(0))
+    n = len(found) - size + 1
+    whole, mixed = np.ones(n, bool), np.full(n, xxhash.xxh3_64_intdigest(group.encode(), size), np.uint64)
+    for next_ in (found[k:k + n] for k in range(size)):
+        whole &= next_ > 0
+        mixed = (mixed ^ own[next_]) * np.uint64(0x9E3779B97F4A7C15)
+        mixed ^= mixed >> np.uint64(32)
+    return np.where(whole, mixed | np.uint64(1), np.uint64(0))
 
 
-def frequent_pairs(texts: DataFrame, least: int) -> np.ndarray:
-    """A table of ``FILTER_BITS`` bits with a bit for each pair of neighbouring words that occurs ``least`` times."""
+def marked(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which hashes have their bit in ``table``; 0 has none."""
+    bit = (hashes >> np.uint64(1)) & np.uint64(8 * len(table) - 1)
+    return (hashes > 0) & (table[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
+def frequent_runs(texts: DataFrame, least: int) -> np.ndarray:
+    """A table of ``FILTER_BITS`` bits with a bit for each run of 2 to ``FILTER_WORDS`` words that occurs ``least`` times."""
+    table = np.zeros(FILTER_BITS // 8, np.uint8)
+    for size in range(2, FILTER_WORDS + 1):
+        table |= _frequent(texts, least, size, table)
+    return table
+
+
+def _frequent(texts: DataFrame, least: int, size: int, shorter: np.ndarray) -> np.ndarray:
+    known = texts.sparkSession.sparkContext.broadcast(shorter)
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group, found, words in word_runs(batches):
-            pairs, n = np.unique(pair_hashes(group, found, words), return_counts=True)
-            first = int(len(pairs) > 0 and pairs[0] == 0)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[first:].view(np.int64)), pa.array(n[first:], pa.int64())], names=["pair", "n"])
-
-    bit = F.shiftrightunsigned("pair", 1).bitwiseAND(FILTER_BITS - 1)
-    often = texts.mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+            hashes = run_hashes(group, found, words, size)
+            if size > 2:  # both runs that are one word shorter must be frequent
+                inner = marked(known.value, run_hashes(group, found, words, size - 1))
+                hashes = hashes[inner[:-1] & inner[1:]]
+            runs, n = np.unique(hashes[hashes > 0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(runs.view(np.int64)), pa.array(n, pa.int64())], names=["run", "n"])
+
+    bit = F.shiftrightunsigned("run", 1).bitwiseAND(FILTER_BITS - 1)
+    often = texts.mapInArrow(run, "run long, n long").groupBy("run").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
     numbers = (often.select(F.shiftright(bit, 6).alias("at"), bit.alias("bit"))
                .groupBy("at").agg(F.expr("bit_or(shiftleft(1L, cast(bit & 63 as int)))").alias("bits")).toArrow())
     table = np.zeros(FILTER_BITS // 64, np.int64)
@@ -100,13 +123,12 @@ def frequent_pairs(texts: DataFrame, least: int) -> np.ndarray:
 
 def windows(table: np.ndarray, group: str, found: np.ndarray, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Each different window as a row of word numbers, 0 where it is padded, and how often it occurs."""
-    pairs = pair_hashes(group, found, words)
-    bit = (pairs >> np.uint64(1)) & np.uint64(8 * len(table) - 1)
-    goes_on = (pairs > 0) & (table[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+    frequent = {size: marked(table, run_hashes(group, found, words, size)) for size in range(2, FILTER_WORDS + 1)}
     size = len(found) - MAX_WORDS
     columns, open_ = [found[:size]], np.ones(size, bool)
     for lead in range(1, MAX_WORDS):
-        open_ = open_ & goes_on[lead - 1:lead - 1 + size]
+        longest = min(lead + 1, FILTER_WORDS)  # of the runs that end with this word
+        open_ = open_ & frequent[longest][lead + 1 - longest:][:size]
         columns.append(np.where(open_, found[lead:lead + size], 0))
     rows = np.stack(columns)[:, columns[0] > 0]
     key = rows[0]
@@ -121,7 +143,7 @@ def count_phrases(texts: DataFrame, least: int) -> DataFrame:
 
     ``texts`` has a group and a text. The row of size 0 has the number of words of the group.
     """
-    table = texts.sparkSession.sparkContext.broadcast(frequent_pairs(texts, least))
+    table = texts.sparkSession.sparkContext.broadcast(frequent_runs(texts, least))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group, found, words in word_runs(batches):
