@@ -15,7 +15,24 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from petmart.plans import integrity, marts, merge, raw_quality, refresh, segments, sellers, shares, snowflake, star, trends
+from petmart.plans import (
+    baskets,
+    entities,
+    forecast,
+    history,
+    integrity,
+    labels,
+    marts,
+    merge,
+    raw_quality,
+    refresh,
+    segments,
+    sellers,
+    shares,
+    snowflake,
+    star,
+    trends,
+)
 from petmart.schema import DIM_BY_NAME, RAW_SCHEMA
 from petmart.sinks import shapes
 from petmart.sinks.tables import ensure_checkpoint_dir, fill_nulls, memory_dir, work_dir, write_parquet
@@ -166,6 +183,18 @@ def seller_mart(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+@job
+def product_also_bought(spark, base_dir): return baskets.product_also_bought(read_star(spark, base_dir))
+@job
+def category_demand_forecast(spark, base_dir): return forecast.category_demand_forecast(read_star(spark, base_dir))
+
+
+@job
+def star_label_conform(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the dimensions with one spelling for each label; return every label with its new spelling."""
+    return labels.star_label_conform(spark, read_star(spark, base_dir), output_dir(spark, "conformed"))
+
+
 @job
 def star_key_uniqueness_check(spark, base_dir):
     return integrity.star_key_uniqueness_check(read_star(spark, base_dir))
@@ -199,6 +228,18 @@ def sale_date_parse_audit(spark, base_dir): return raw_quality.sale_date_parse_a
 def raw_duplicate_summary(spark, base_dir): return raw_quality.raw_duplicate_summary(_raw(spark, base_dir))
 
 
+@job
+def raw_entity_discovery(spark, base_dir): return entities.raw_entity_discovery(_raw(spark, base_dir))
+
+
+@job
+def customer_country_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the periods in which each customer lived in one country, in order of the customer, and return them."""
+    path = output_dir(spark, "customer_country_history")
+    write_parquet(history.customer_country_history(_raw(spark, base_dir)), path, ["sale_customer_id", "version"])
+    return spark.read.parquet(path)
+
+
 @job
 def customer_orders_from_raw(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw -> star -> report in one go: build the star from ``mock_data``, then
