@@ -1,31 +1,31 @@
-"""Merge newly loaded raw rows into an existing star.
+"""Merge newly loaded raw rows into an existing star, or begin one with them.
 
 Dimensions are upserted: a natural key already present keeps its surrogate key
 (keys are a hash of the natural key, so they never change), and what the new
 rows say about it replaces the old attributes, except where they say nothing.
 New natural keys get their key. New facts look their keys up in the merged
-dimensions and are appended with fact ids above the existing ones.
+dimensions and get fact ids above the existing ones.
 
-A batch is merged once. Before its facts are appended, the table
-``merged_batches`` notes the batch with its first fact id, so a repeated merge
-can tell whether the facts are there.
-
-Every merged table is checkpointed before it replaces its folder, so a table is
-never overwritten while it is still being read.
+A merge changes no table in place. It writes the merged dimensions and the new
+facts to a folder of its own and then adds one row to the log ``merges``, which
+tells readers where the tables are. So a merge that stops leaves the star as it
+was and can be repeated at any later time, and a batch in the log is never
+merged again. Merges into one star must run one after the other.
 """
 
 from __future__ import annotations
 
-import logging
+import uuid
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from petmart.plans import star
 from petmart.schema import DIMENSIONS, RAW_COLUMNS, DimSpec
-from petmart.sinks.tables import path_exists
+from petmart.sinks.tables import path_exists, write_parquet
 
-log = logging.getLogger(__name__)
+LOG = "merge bigint, batch string, folder string, next_fact_id bigint"
 
 
 def merge_dim(existing: DataFrame, new_raw: DataFrame, spec: DimSpec) -> DataFrame:
@@ -42,33 +42,57 @@ def batch_fingerprint(rows: DataFrame) -> str:
     return f"{n}:{hashes}"
 
 
+def finished_merges(spark: SparkSession, star_dir: str) -> list[Row]:
+    """The rows of the log, in order: one for each batch."""
+    path = f"{star_dir}/merges"
+    return sorted(spark.read.schema(LOG).parquet(path).collect()) if path_exists(spark, path) else []
+
+
+def merged_tables(spark: SparkSession, star_dir: str) -> dict[str, DataFrame]:
+    """The six tables of the star in ``star_dir`` with all finished merges; none if nothing was written yet."""
+    folders = [star_dir] if path_exists(spark, f"{star_dir}/{star.FACT_TABLE}/_SUCCESS") else []
+    folders += [f"{star_dir}/{m.folder}" for m in finished_merges(spark, star_dir)]
+    if not folders:
+        return {}
+    dims = {spec.name: spark.read.parquet(f"{folders[-1]}/{spec.name}") for spec in DIMENSIONS}
+    return dims | {star.FACT_TABLE: spark.read.parquet(*[f"{f}/{star.FACT_TABLE}" for f in folders])}
+
+
+def merge_batch(spark: SparkSession, star_dir: str, new_raw: DataFrame, batch: str) -> bool:
+    """Merge the rows of ``batch`` unless that was done before; returns whether it was done now."""
+    done = finished_merges(spark, star_dir)
+    if any(m.batch == batch for m in done):
+        return False
+    raw, tables, folder = new_raw.select(*RAW_COLUMNS), merged_tables(spark, star_dir), f"merged/{uuid.uuid4().hex}"
+    next_id = done[-1].next_fact_id if done else _next_fact_id(tables[star.FACT_TABLE]) if tables else 0
+
+    def merge_one(spec: DimSpec) -> DataFrame:
+        path = f"{star_dir}/{folder}/{spec.name}"
+        write_parquet(merge_dim(tables[spec.name], raw, spec) if tables else star.build_dim(raw, spec), path)
+        return spark.read.parquet(path)
+
+    with ThreadPoolExecutor(max_workers=len(DIMENSIONS)) as pool:
+        dims = dict(zip([spec.name for spec in DIMENSIONS], pool.map(merge_one, DIMENSIONS)))
+    path = f"{star_dir}/{folder}/{star.FACT_TABLE}"
+    write_parquet(star.build_fact(raw, dims).withColumn("fact_id", F.col("fact_id") + next_id), path)
+    _finish(spark, star_dir, (len(done), batch, folder, max(next_id, _next_fact_id(spark.read.parquet(path)))))
+    return True
+
+
+def _next_fact_id(facts: DataFrame) -> int:
+    top = facts.agg(F.max("fact_id")).first()[0]
+    return 0 if top is None else top + 1
+
+
+def _finish(spark: SparkSession, star_dir: str, entry: tuple) -> None:
+    spark.createDataFrame([entry], LOG).coalesce(1).write.mode("append").parquet(f"{star_dir}/merges")
+
+
 def merge_into_star(spark: SparkSession, star_dir: str, new_raw: DataFrame) -> DataFrame:
-    """Upsert the dimensions in ``star_dir`` and append the new facts, once for each batch.
+    """Merge ``new_raw`` into the star in ``star_dir``, once for the same rows.
 
     ``star_dir`` holds the tables ``build_star`` writes. Returns rows
     (table_name, row_count, distinct_keys) of the merged star.
     """
-    raw = new_raw.select(*RAW_COLUMNS)
-    facts_path, merges_path = f"{star_dir}/{star.FACT_TABLE}", f"{star_dir}/merged_batches"
-    top = spark.read.parquet(facts_path).agg(F.max("fact_id").alias("m")).first().m
-    next_id, batch = 0 if top is None else top + 1, batch_fingerprint(raw)
-    if path_exists(spark, merges_path):
-        noted = spark.read.parquet(merges_path).where(F.col("batch") == batch)
-        if noted.where(F.col("first_fact_id") < next_id).count():
-            return star.summarize(spark, star_dir)
-    merged = {}
-    for spec in DIMENSIONS:
-        old = spark.read.parquet(f"{star_dir}/{spec.name}")
-        merged[spec.name] = merge_dim(old, raw, spec).checkpoint(eager=True)
-    new_facts = star.build_fact(raw, merged).withColumn(
-        "fact_id", F.col("fact_id") + F.lit(next_id)
-    ).checkpoint(eager=True)
-    for spec in DIMENSIONS:
-        merged[spec.name].write.mode("overwrite").parquet(f"{star_dir}/{spec.name}")
-    note = spark.createDataFrame([(batch, next_id)], "batch string, first_fact_id bigint")
-    note.coalesce(1).write.mode("append").parquet(merges_path)
-    new_facts.write.mode("append").parquet(facts_path)
-    summary = star.summarize(spark, star_dir)
-    for r in summary.collect():
-        log.info("merged %s: %d rows", r.table_name, r.row_count)
-    return summary
+    merge_batch(spark, star_dir, new_raw, batch_fingerprint(new_raw.select(*RAW_COLUMNS)))
+    return star.summarize(spark, merged_tables(spark, star_dir))

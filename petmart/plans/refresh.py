@@ -4,7 +4,7 @@ The load remembers its files in a ledger. The star and the marts belong to a
 version, which is named after the set of loaded files: their tables lie in
 ``<run_dir>/versions/<version>``, with a small marker table for each finished
 step. So a restarted run goes on with the first unfinished step, a run without
-new exports rebuilds nothing, and new exports lead to a new version while the
+new exports rebuilds nothing (one before the first export builds empty reports), and new exports lead to a new version while the
 tables of the earlier one stay readable.
 """
 
@@ -29,14 +29,14 @@ def version_dir(spark: SparkSession, run_dir: str) -> str:
     """The folder of the star and the marts that belong to the files loaded so far."""
     files = exports.committed_files(spark, f"{run_dir}/load")
     if files is None:
-        raise ValueError(f"no export was loaded into {run_dir}")
+        return f"{run_dir}/versions/empty"
     n, names = files.agg(F.count(F.lit(1)), F.hex(F.bit_xor(F.xxhash64("batch", "file_name")))).first()
     return f"{run_dir}/versions/{n}-{names}"
 
 
 def _build(spark: SparkSession, step: str, run_dir: str, version: str) -> DataFrame:
     if step == "star":
-        raw = exports.loaded_raw(spark, f"{run_dir}/load")
+        raw = exports.loaded_raw(spark, f"{run_dir}/load") or exports.no_records(spark)
         return star.build_star(spark, raw.select(*RAW_COLUMNS), f"{version}/star")
     return marts.build_marts(spark, star.read_built_star(spark, f"{version}/star"), f"{version}/marts")
 

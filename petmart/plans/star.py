@@ -82,10 +82,10 @@ def build_star(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:
     fact = build_fact(raw, dims).observe(seen, F.count(F.lit(1)).alias("rows"))
     write_parquet(fact, f"{out_dir}/{FACT_TABLE}")
     log.info("star build read %d raw rows", seen.get["rows"])
-    return summarize(spark, out_dir)
+    return summarize(spark, {name: spark.read.parquet(f"{out_dir}/{name}") for name in [*dims, FACT_TABLE]})
 
 
-def summarize(spark: SparkSession, out_dir: str) -> DataFrame:
+def summarize(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
     """(table_name, row_count, distinct_keys) of the six written tables.
 
     Raises when a surrogate key repeats, which would mean a hash collision.
@@ -94,7 +94,7 @@ def summarize(spark: SparkSession, out_dir: str) -> DataFrame:
     keys[FACT_TABLE] = "fact_id"
     summary = None
     for name, key in keys.items():
-        part = spark.read.parquet(f"{out_dir}/{name}").agg(
+        part = tables[name].agg(
             F.lit(name).alias("table_name"),
             F.count(F.lit(1)).alias("row_count"),
             F.countDistinct(key).alias("distinct_keys"),
@@ -107,6 +107,20 @@ def summarize(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, row_count bigint, distinct_keys bigint")
 
 
+def sales_by_natural_key(tables: dict[str, DataFrame]) -> DataFrame:
+    """One row per fact with the natural keys that its surrogate keys lead to, and its measures.
+
+    Runs of a build may number facts differently; these rows are the same for all.
+    """
+    facts = tables[FACT_TABLE]
+    for spec in DIMENSIONS:
+        entity = spec.key_col.removesuffix("_key")
+        names = {c: c if c.startswith(entity) else f"{entity}_{c}" for c in spec.natural_key}
+        facts = facts.join(tables[spec.name].select(spec.key_col, *[F.col(c).alias(n) for c, n in names.items()]), spec.key_col, "left")
+    return facts.select("customer_nk", "seller_nk", "product_nk", "store_name", "store_city", "store_country", "supplier_name",
+                        "supplier_email", "sale_date", "qty", "revenue", "unit_price")
+
+
 def read_built_star(spark: SparkSession, out_dir: str) -> Star:
     """The six tables written by ``build_star`` in ``out_dir``."""
     def t(name: str) -> DataFrame:

@@ -6,8 +6,10 @@ micro-batch holds, the earliest is taken, and the streaming state remembers the
 name, so a re-delivered file is never counted twice, even across restarts.
 Records are split and typed exactly as in the batch load.
 
-- Raw rows and quarantined records go to Parquet file sinks, which commit each
-  micro-batch once through their metadata log (exactly once after a restart).
+- The records of a micro-batch, good and quarantined ones, are written together
+  to ``records/batch_id=<n>``, which a repeated batch replaces with the same rows.
+- ``start_star_build`` also merges the good ones into a star, once for each
+  micro-batch, so dimensions and facts grow with every file.
 - Aggregates run in update mode: each micro-batch writes the groups it changed
   to ``updates/batch_id=<n>`` (rewritten whole when a batch is retried), and
   readers take each group's row from its latest batch. Late records simply
@@ -17,7 +19,7 @@ Records are split and typed exactly as in the batch load.
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -28,6 +30,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import DecimalType
 
 from petmart.functions import parse_sale_date
+from petmart.plans import merge
 from petmart.sources import exports
 
 # Ship this module's code with the task, so executors need no installed copy.
@@ -66,30 +69,47 @@ def classified_stream(deliveries: DataFrame) -> DataFrame:
     return exports.classify(exports.split_records(first))
 
 
-def start_raw_load(deliveries: DataFrame, target: str, checkpoint: str,
-                   trigger: dict | None = None) -> list[StreamingQuery]:
-    """Append good records to ``<target>/raw`` and bad ones to ``<target>/quarantine``."""
-    trig = trigger or {"availableNow": True}
-    c = classified_stream(deliveries)
-    raw = (exports.good_records(c).writeStream.format("parquet")
-           .option("checkpointLocation", f"{checkpoint}/raw").trigger(**trig).start(f"{target}/raw"))
-    bad = (exports.bad_records(c).writeStream.format("parquet")
-           .option("checkpointLocation", f"{checkpoint}/quarantine").trigger(**trig).start(f"{target}/quarantine"))
-    return [raw, bad]
+def _start(rows: DataFrame, take_in: Callable[[DataFrame, int], None], checkpoint: str, trigger: dict | None,
+           mode: str = "append") -> StreamingQuery:
+    return (rows.writeStream.outputMode(mode).foreachBatch(take_in).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).start())
 
 
-def _write_updates(target: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target}/updates/batch_id={batch_id}")
-    return write
+def start_raw_load(deliveries: DataFrame, target: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Load arriving files under ``target``; read them with ``loaded_records``."""
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{target}/records/batch_id={batch_id}")
+
+    return _start(classified_stream(deliveries), take_in, checkpoint, trigger)
+
+
+def loaded_records(spark: SparkSession, target: str) -> DataFrame:
+    """All records loaded so far, for ``exports.good_records`` and ``exports.bad_records``."""
+    return spark.read.parquet(f"{target}/records")
+
+
+def start_star_build(deliveries: DataFrame, target: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Load arriving files and merge them into the star in ``<target>/star``; read it with ``merge.merged_tables``.
+
+    The query's checkpoint and ``target`` belong together: a micro-batch that was
+    merged before a stop is known by its number and not merged again.
+    """
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        path = f"{target}/records/batch_id={batch_id}"
+        batch.write.mode("overwrite").parquet(path)
+        good = exports.good_records(batch.sparkSession.read.parquet(path))
+        merge.merge_batch(batch.sparkSession, f"{target}/star", good, f"micro-batch {batch_id}")
+
+    return _start(classified_stream(deliveries), take_in, checkpoint, trigger)
 
 
 def start_aggregate(aggregated: DataFrame, target: str, checkpoint: str,
                     trigger: dict | None = None) -> StreamingQuery:
     """Run a streaming aggregate in update mode into a per-batch update log."""
-    trig = trigger or {"availableNow": True}
-    return (aggregated.writeStream.outputMode("update").foreachBatch(_write_updates(target))
-            .option("checkpointLocation", checkpoint).trigger(**trig).start())
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{target}/updates/batch_id={batch_id}")
+
+    return _start(aggregated, take_in, checkpoint, trigger, "update")
 
 
 def read_latest(spark: SparkSession, target: str, keys: list[str]) -> DataFrame:

@@ -6,6 +6,8 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from petmart.plans import merge, star
+from petmart.schema import DIMENSIONS, RAW_COLUMNS
 from petmart.sources import exports
 from petmart.sources.tables import read_table
 from petmart.streaming import exports as stream
@@ -30,11 +32,11 @@ def test_stream_equals_batch_load_across_a_restart(spark, sf01):
     for start, part in ((0, order[:1]), (1, order[1:])):
         _land(allfiles, f"{base}/landing", part, start)
         d = stream.delivery_stream(spark, f"{base}/landing/*", schema)
-        qs = stream.start_raw_load(d, f"{base}/out", f"{base}/ckpt")
+        qs = [stream.start_raw_load(d, f"{base}/out", f"{base}/ckpt")]
         qs.append(stream.start_aggregate(stream.monthly_revenue(exports.good_records(stream.classified_stream(d))),
                                          f"{base}/month", f"{base}/ckpt-month"))
         stream.run_until_caught_up(qs)
-    got = spark.read.parquet(f"{base}/out/raw")
+    got = exports.good_records(stream.loaded_records(spark, f"{base}/out"))
     target = tempfile.mkdtemp(prefix="load-")
     exports.load_exports(spark, allfiles, target)
     want = exports.loaded_raw(spark, target)
@@ -43,7 +45,7 @@ def test_stream_equals_batch_load_across_a_restart(spark, sf01):
     months = stream.read_latest(spark, f"{base}/month", stream.MONTH_KEYS)
     want_m = stream.monthly_revenue(want)
     assert months.exceptAll(want_m).count() == 0 and want_m.exceptAll(months).count() == 0
-    bad = spark.read.parquet(f"{base}/out/quarantine")
+    bad = exports.bad_records(stream.loaded_records(spark, f"{base}/out"))
     assert bad.count() == exports.quarantine(spark, target).count()
 
 
@@ -67,14 +69,47 @@ def test_earliest_of_two_deliveries_in_one_batch_is_loaded(spark, sf01):
     base = tempfile.mkdtemp(prefix="stream-")
     both.coalesce(1).write.parquet(f"{base}/landing/0")
     d = stream.delivery_stream(spark, f"{base}/landing/*")
-    queries = stream.start_raw_load(d, f"{base}/out", f"{base}/ckpt")
+    queries = [stream.start_raw_load(d, f"{base}/out", f"{base}/ckpt")]
     queries.append(stream.start_aggregate(stream.monthly_revenue(exports.good_records(stream.classified_stream(d))),
                                           f"{base}/month", f"{base}/ckpt-month"))
     stream.run_until_caught_up(queries)
     exports.load_exports(spark, both, f"{base}/batch")
     want = exports.loaded_raw(spark, f"{base}/batch")
-    got = spark.read.parquet(f"{base}/out/raw")
+    got = exports.good_records(stream.loaded_records(spark, f"{base}/out"))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0 and got.count() > 0
-    assert spark.read.parquet(f"{base}/out/quarantine").count() == exports.quarantine(spark, f"{base}/batch").count()
+    assert exports.bad_records(stream.loaded_records(spark, f"{base}/out")).count() == exports.quarantine(spark, f"{base}/batch").count()
     months = stream.read_latest(spark, f"{base}/month", stream.MONTH_KEYS)
     assert months.exceptAll(stream.monthly_revenue(want)).count() == 0
+
+
+def test_streamed_star_equals_a_batch_build_though_a_merge_stops(spark, sf01, monkeypatch):
+    files = read_table(spark, sf01, "mock_csv").select("file_name", "arrived_at", "body")
+    order = [(r.file_name, r.arrived_at) for r in files.orderBy("arrived_at").collect()]
+    base = tempfile.mkdtemp(prefix="stream-")
+
+    def run():
+        deliveries = stream.delivery_stream(spark, f"{base}/landing/*")
+        stream.run_until_caught_up([stream.start_star_build(deliveries, f"{base}/out", f"{base}/ckpt")])
+
+    _land(files, f"{base}/landing", order[:1], 0)
+    run()
+    _land(files, f"{base}/landing", order[1:], 1)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(merge, "_finish", lambda *_: 1 / 0)
+        try:
+            run()
+        except Exception as error:
+            assert "division" in str(error)
+        else:
+            raise AssertionError("the stream did not stop")
+    run()
+    tables = merge.merged_tables(spark, f"{base}/out/star")
+    exports.load_exports(spark, files, f"{base}/batch")
+    star.build_star(spark, exports.loaded_raw(spark, f"{base}/batch").select(*RAW_COLUMNS), f"{base}/star")
+    want = merge.merged_tables(spark, f"{base}/star")
+    got_sales, want_sales = star.sales_by_natural_key(tables), star.sales_by_natural_key(want)
+    assert got_sales.exceptAll(want_sales).count() == 0 and want_sales.exceptAll(got_sales).count() == 0
+    for spec in DIMENSIONS:
+        own, other = (t[spec.name].select(spec.key_col, *spec.natural_key) for t in (tables, want))
+        assert own.exceptAll(other).count() == 0 and other.exceptAll(own).count() == 0
+    star.summarize(spark, tables)
