@@ -13,7 +13,6 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
 
 from petmart.plans import (
     baskets,
@@ -25,6 +24,7 @@ from petmart.plans import (
     marts,
     merge,
     raw_quality,
+    reach,
     refresh,
     segments,
     sellers,
@@ -33,10 +33,10 @@ from petmart.plans import (
     star,
     trends,
 )
-from petmart.schema import DIM_BY_NAME, RAW_SCHEMA
+from petmart.schema import DIM_BY_NAME, RAW_COLUMNS
 from petmart.sinks import shapes
 from petmart.sinks.tables import ensure_checkpoint_dir, fill_nulls, memory_dir, work_dir, write_parquet
-from petmart.sources import exports
+from petmart.sources import exports, huge_csv
 from petmart.sources.tables import read_star, read_table
 
 
@@ -189,6 +189,14 @@ def product_also_bought(spark, base_dir): return baskets.product_also_bought(rea
 def category_demand_forecast(spark, base_dir): return forecast.category_demand_forecast(read_star(spark, base_dir))
 
 
+@job
+def customer_reach_by_period(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write one customer summary per country and month, and answer every period from these."""
+    path = output_dir(spark, "customer_reach")
+    write_parquet(reach.monthly_reach(read_star(spark, base_dir)), path)
+    return reach.reach_by_period(spark.read.parquet(path))
+
+
 @job
 def star_label_conform(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the dimensions with one spelling for each label; return every label with its new spelling."""
@@ -256,10 +264,7 @@ def _deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _loaded(spark: SparkSession, target: str) -> DataFrame:
-    loaded = exports.loaded_raw(spark, target)
-    if loaded is None:
-        return spark.createDataFrame([], StructType([*RAW_SCHEMA.fields, StructField("file_name", StringType())]))
-    return loaded
+    return exports.loaded_raw(spark, target) or exports.no_records(spark)
 
 
 @job
@@ -284,6 +289,14 @@ def csv_folder_load(spark: SparkSession, folder: str, target: str | None = None)
     return _loaded(spark, target)
 
 
+@job
+def csv_huge_file_load(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
+    """Load one very large CSV file into the raw table in ``target``; return its numbered good records."""
+    target = target or memory_dir(spark, "csv_huge_file_load", path)
+    huge_csv.load_huge_file(spark, path, target)
+    return exports.committed_records(spark, target).where("reason is null").select("record_number", *RAW_COLUMNS)
+
+
 @job
 def csv_export_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
     return exports.export_inventory(_deliveries(spark, base_dir))
@@ -347,7 +360,7 @@ def star_incremental_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     exports.load_exports(spark, _deliveries(spark, base_dir), f"{run}/load")
     batch = exports.loaded_raw(spark, f"{run}/load")
     if batch is None:
-        return star.summarize(spark, f"{run}/star")
+        return star.summarize(spark, merge.merged_tables(spark, f"{run}/star"))
     return merge.merge_into_star(spark, f"{run}/star", batch)
 
 

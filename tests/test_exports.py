@@ -154,6 +154,16 @@ def test_a_folder_of_files_is_loaded_once(spark):
     assert {r.customer_first_name for r in loaded.collect()} == {" Ö'Neil, (Jr.)"}
 
 
+def test_one_of_several_deliveries_of_equal_age_is_loaded(spark):
+    day = datetime.datetime(2025, 1, 2)
+    # made-up export text for the test
+    bodies = [f"id\n{i}" + "," * 49 for i in (1, 1, 2)]
+    files = spark.createDataFrame([("a.csv", day, b) for b in bodies] + [("b.csv", day, bodies[0])], FILES_SCHEMA)
+    target = tempfile.mkdtemp(prefix="load-")
+    assert exports.load_exports(spark, files, target) == {"files": 2, "good": 2, "bad": 0}
+    assert exports.load_exports(spark, files.repartition(3), target)["files"] == 0
+
+
 def test_csv_files_read_with_spark_source(spark):
     import os
 
