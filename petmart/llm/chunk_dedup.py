@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from petmart.llm.tasks import add_columns, stored, text_bytes
+from petmart.llm.tasks import add_columns, stored, text_bytes, unused_name, without
 
 WORDS_PER_CHUNK = 6
 MIN_WORDS = 25
@@ -83,19 +83,20 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, id_col:
     one id count as one document, and rows without an id as one that comes last.
     Passages repeated only inside a document stay. A NULL text stays NULL.
     """
-    key = F.coalesce(F.col(id_col).cast("long"), F.lit(LAST_ID))
-    pairs = stored(add_columns(docs.withColumn("_key", key), text_col, lambda: lambda text: (np.unique(pair_digests(chunks(text)[1])),),
+    key, own = F.coalesce(F.col(id_col).cast("long"), F.lit(LAST_ID)), unused_name(docs, "_key")
+    pairs = stored(add_columns(docs.select(key.alias("_key"), F.col(text_col)), text_col, lambda: lambda text: (np.unique(pair_digests(chunks(text)[1])),),
                                "pairs array<long>", keep=["_key"]), "chunks")
     found = pairs.select("_key", F.explode("pairs").alias("pair"))
     shared = (found.groupBy("pair").agg(F.min("_key").alias("keeper"), F.max("_key").alias("last"))
               .where("keeper < last").select("pair", "keeper"))
     repeated = (found.join(shared, "pair").where("_key > keeper")
                 .groupBy("_key").agg(F.collect_set("pair").alias("_repeated")))  # no more than the document's own chunks
-    return _cut(docs.withColumn("_key", key).join(repeated, "_key", "left").drop("_key"), text_col, min_words)
+    known = repeated.withColumnRenamed("_key", own)
+    return _cut(docs.withColumn(own, key).join(known, own, "left").drop(own), text_col, min_words)
 
 
 def _cut(docs: DataFrame, text_col: str, min_words: int) -> DataFrame:
-    names = [n for n in docs.columns if n not in ("_repeated", "removed_words")]
+    names = without(docs.columns, "_repeated", "removed_words")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

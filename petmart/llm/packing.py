@@ -33,6 +33,8 @@ RUN_BORDER = re.compile(r"(?<=[a-zà-öø-ÿ])(?=[!-&(-@\[-`{-~])|(?<=[!-&(-@\[-
 def word_tokenizer(tokenizer_json: str) -> Callable[[bytes], bytes]:
     """A function from UTF-8 text to token ids (little-endian unsigned 32-bit), without special tokens.
 
+    The strings of special tokens are ordinary text, so no document can end a sequence or begin one.
+
     For tokenizers that lower the case, drop white space, and split letters from
     marks: each distinct run is encoded once. Others are refused. Tasks of one
     Python worker share the tokenizer and the words it knows.
@@ -41,6 +43,7 @@ def word_tokenizer(tokenizer_json: str) -> Callable[[bytes], bytes]:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
+    tokenizer.encode_special_tokens = True  # as ordinary text
     model = tokenizer.model
 
     def encode_run(run: str) -> bytes:

@@ -29,6 +29,7 @@ MAX_WORDS = 4
 WORDS = [f"w{i}" for i in range(1, MAX_WORDS + 1)]
 FILTER_WORDS = 3
 FILTER_BITS = 1 << 26
+RUN_HASH = np.uint64((1 << 40) - 1)  # the part of a run's hash that is counted; short hashes make a smaller shuffle
 SLICE_BYTES = 4 << 20  # of text worked on at once
 BREAK = b"."
 # pieces end at .,;:!? and at line breaks; A-Z are lower-cased
@@ -109,7 +110,7 @@ def _frequent(texts: DataFrame, least: int, size: int, shorter: np.ndarray) -> n
             if size > 2:  # both runs that are one word shorter must be frequent
                 inner = marked(known.value, run_hashes(group, found, words, size - 1))
                 hashes = hashes[inner[:-1] & inner[1:]]
-            runs, n = np.unique(hashes[hashes > 0], return_counts=True)
+            runs, n = np.unique(hashes[hashes > 0] & RUN_HASH, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(runs.view(np.int64)), pa.array(n, pa.int64())], names=["run", "n"])
 
     bit = F.shiftrightunsigned("run", 1).bitwiseAND(FILTER_BITS - 1)

@@ -38,10 +38,10 @@ def add_columns(df: DataFrame, text_col: str, start: Callable[[], Callable[[byte
     ``start`` runs once per task and returns the function that maps a text's
     UTF-8 bytes (a NULL counts as empty) to a tuple of the new values.
     ``fields`` is their DDL. Of the input columns those in ``keep`` stay, or all;
-    a new column replaces an input column of its name.
+    a new column replaces an input column of its name, in whatever case.
     """
     new = StructType.fromDDL(fields)
-    kept = [n for n in (df.columns if keep is None else keep) if n not in new.names]
+    kept = without(df.columns if keep is None else keep, *new.names)
     passed = df.select(*kept, F.col(text_col).alias(SOURCE))
     names, arrow = kept, to_arrow_schema(new)
 
@@ -56,6 +56,19 @@ def add_columns(df: DataFrame, text_col: str, start: Callable[[], Callable[[byte
     return passed.mapInArrow(run, StructType(passed.drop(SOURCE).schema.fields + new.fields))
 
 
+def without(columns: list[str], *names: str) -> list[str]:
+    """``columns`` less those that Spark takes for one of ``names``, since it ignores case."""
+    gone = {n.lower() for n in names}
+    return [c for c in columns if c.lower() not in gone]
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores before it as keep it apart from the columns of ``df``."""
+    while len(without(df.columns, name)) < len(df.columns):
+        name = f"_{name}"
+    return name
+
+
 def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in smaller batches, so that the results held at once stay small."""
     for batch in batches:

@@ -27,11 +27,12 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from petmart.llm.tasks import slices, stored, text_bytes
+from petmart.llm.tasks import slices, stored, text_bytes, without
 
+# A quote only counts right after an equals sign. Whatever a page leaves open reaches to its end, so no part of it is read twice.
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^\"'>])*)>", re.S | re.I)
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*+(?:>|\Z)"
+    r"""|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))*+)(?:>|\Z)""", re.S | re.I)
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 # elements that lay out a page and so can belong to a template
@@ -48,6 +49,7 @@ ASIDE = set("ad ads advert advertisement advertising aside banner breadcrumb bre
 HEADERS = {"header", "masthead"}  # only outside the main element, where they don't hold its title
 MAIN = {"article", "main"}
 MAX_LINK_SHARE = 0.6
+MAX_DEPTH = 512  # browsers don't nest elements deeper either
 BALANCED_SHARE = 0.5  # of the pages with an element, those that close it themselves each time
 # a text is template only if about so many different pages have it; fewer may just quote each other
 LEAST_PAGES = 8
@@ -69,10 +71,11 @@ def walk(page: str) -> Iterator[tuple[str, str, str, bool]]:
     Kinds: ``open`` and ``close`` of a layout element, ``text``, and ``break``
     where a block of text ends. ``path`` names the layout elements around it. An
     element that only an outer one closes has an ``end`` in place of ``close``, but
-    one that the end of the page cuts off has a ``close``.
+    one that the end of the page cuts off has a ``close``. Elements more than
+    MAX_DEPTH deep have no events; their text belongs to the one around them.
     """
     stack: list[tuple[str, str]] = []
-    path, at, links = "", 0, 0
+    path, at, links, deeper = "", 0, 0, 0
     for tag in TOKEN.finditer(page):
         if tag.start() > at:
             yield "text", path, page[at:tag.start()], links > 0
@@ -80,12 +83,16 @@ def walk(page: str) -> Iterator[tuple[str, str, str, bool]]:
         closing, name = tag[2], (tag[3] or "").lower()
         if name == "a":
             links = 0 if closing else 1
+        if name == "br":
+            yield "text", path, "\n", links > 0
         if not name or name in INLINE:
             continue
         yield "break", path, "", False
         if name not in LAYOUT:
             continue
-        if not closing:
+        if deeper or not closing and len(stack) == MAX_DEPTH:
+            deeper += -1 if closing else 1
+        elif not closing:
             stack.append((name, path))
             path = f"{path}/{element(name, tag[4])}"
             yield "open", path, "", False
@@ -245,12 +252,12 @@ class Slot:
 def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """``pages`` with ``text``, the main text, in place of the page source.
 
-    A NULL page is empty and has an empty text. Pages without a host in their URL
+    A tag that the page's end cuts off is no text. A NULL page is empty and has an empty text. Pages without a host in their URL
     share one template. Repeated rows each get their text. An input column
     ``text`` is replaced.
     """
     roles = stored(slot_roles(deduce_templates(pages, url_col, html_col)), "templates")
-    names = [n for n in pages.columns if n not in (html_col, "text")]
+    names = without(pages.columns, html_col, "text")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

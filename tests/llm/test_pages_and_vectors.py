@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import time
 
 import numpy as np
+import pytest
 
 from petmart.llm import ann, templates, warc
 from petmart.sinks.tables import work_dir
@@ -81,6 +83,22 @@ def test_one_page_with_unclosed_elements_leaves_the_template_as_it_is(spark):
     assert got == want
 
 
+def test_quotes_in_attributes_lose_no_text():
+    def text(page):
+        return templates.main_text(page, set(), set(), set())
+
+    assert text("<p>one</p><p title=Don't>two</p><p>three</p><p>it's four</p>") == "one\ntwo\nthree\nit's four"
+    assert text("""<p a="x > y" b = 'z > "' c=">">one</p><p "odd' >two<p a=b"c>three<br/>four<p title="open>five""") == "one\ntwo\nthree four\nfive"
+    assert text("1 < 2 and <b>3</b> <a href=x") == "1 < 2 and 3"
+
+
+@pytest.mark.parametrize("part", ["<a ", "<!", "<!--", "<div>", "<ul class='", "</div", '<p a="', "<script>", "<a b=", "< ", "<i a='\">"])
+def test_a_long_page_of_broken_tags_takes_no_longer_than_others(part):
+    page, start = "<p>text</p>" + part * ((1 << 20) // len(part)), time.process_time()
+    assert templates.main_text(page, set(), set(), set()).startswith("text")
+    assert time.process_time() - start < 20  # reading such a part again for each tag would take hours
+
+
 def vectors(spark, rows):
     return spark.createDataFrame([(i, None if v is None else [None if x is None else float(x) for x in v], 0) for i, v in rows],
                                  "vec_id long, embedding array<float>, score int")

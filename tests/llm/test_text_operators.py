@@ -116,9 +116,12 @@ def test_packed_pieces_give_back_every_token(spark, tokenizer_dir):
     from tokenizers import Tokenizer
 
     path = os.path.join(tokenizer_dir, "word_bpe_49k.json")
-    texts = ODD_TEXTS + [words(s, 50) for s in range(30)]
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+    special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    texts = ODD_TEXTS + [words(s, 50) for s in range(30)] + [f"one{s}two {s.upper()} {s}" for s in special]
     pieces = packing.pack_documents(documents(spark, texts, "length").repartition(5), path, end_id=2, length=64).collect()
-    tokenizer, by_doc, by_sequence = Tokenizer.from_file(path), defaultdict(list), defaultdict(list)
+    by_doc, by_sequence = defaultdict(list), defaultdict(list)
     for p in pieces:
         by_doc[p.doc_id].append((p.start, np.frombuffer(p.token_ids, "<u4").tolist(), p.doc_tokens))
         by_sequence[p.sequence_id].append((p.offset, p.length))
@@ -142,6 +145,9 @@ def test_repeated_passages_stay_in_one_document(spark):
     assert 40 <= rows[1].removed_words <= 60 and passage not in rows[1].text
     assert rows[1].text.startswith(words(3, 55)) and rows[1].text.endswith(words(4, 10))
     assert all(rows[i].text == texts[i] for i in rows if i != 1)
+    odd = documents(spark, texts, "_key").withColumnRenamed("doc_id", "id").selectExpr("*", "1 as Removed_Words")
+    again = {r.id: r for r in chunk_dedup.drop_repeated_passages(odd, id_col="id").collect()}
+    assert {i: (r.text, r["_key"], r["removed_words"]) for i, r in again.items()} == {i: (r.text, "x", r["removed_words"]) for i, r in rows.items()}
 
 
 def test_chunks_cover_the_text_and_survive_insertions():
@@ -157,7 +163,7 @@ def test_toxicity_finds_held_out_texts(spark):
     texts = [words(s, 60) + (" you grobnik zlorp" if s % 4 == 0 else "") for s in range(200)]
     docs = documents(spark, texts + [None, ""], "score")
     labels = spark.createDataFrame([(s, int(s % 4 == 0)) for s in range(120)] + [(None, 1), (5, None)], "doc_id long, toxic int")
-    model = toxicity.fit_toxicity(docs, labels)
+    model = toxicity.fit_toxicity(docs.withColumnRenamed("score", "Score"), labels)
     rows = {r.doc_id: r for r in toxicity.score_toxicity(docs, model).collect()}
     assert all(rows[s].predicted == (s % 4 == 0) for s in range(120, 200))
     assert rows[200].score == rows[201].score < 0.7
