@@ -23,6 +23,7 @@ from petmart.plans import (
     labels,
     marts,
     merge,
+    persons,
     raw_quality,
     reach,
     refresh,
@@ -197,6 +198,14 @@ def customer_reach_by_period(spark: SparkSession, base_dir: str) -> DataFrame:
     return reach.reach_by_period(spark.read.parquet(path))
 
 
+def matched_persons(entries: DataFrame) -> DataFrame:
+    """Write customer entries with the person each belongs to, in order of the persons, and return them."""
+    spark = entries.sparkSession
+    path = output_dir(spark, "persons")
+    write_parquet(persons.match_persons(entries), path, ["person_id"])
+    return spark.read.parquet(path)
+
+
 @job
 def star_label_conform(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the dimensions with one spelling for each label; return every label with its new spelling."""
