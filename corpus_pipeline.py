@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petmart.llm import chunk_dedup, jobs, packing, quality, simhash, toxicity
-from petmart.llm.tasks import stored
+from petmart.llm.tasks import stored, unused_name
 from petmart.sources.tables import read_table
 
 
@@ -35,10 +35,11 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str)
     are told apart, and ranked, by a hash of the row.
     """
     rank = F.struct(F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("id"), F.xxhash64(*docs.columns).alias("row"))
-    keyed = docs.withColumn("_key", rank)
-    groups = simhash.near_duplicates(keyed, id_col="_key", shingle_words=3, max_bits=3)
-    firsts = groups.where("_key = component_id").select("_key")
-    return keyed.join(firsts, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
+    key = unused_name(docs, "_key")
+    keyed = docs.withColumn(key, rank)
+    groups = simhash.near_duplicates(keyed, id_col=key, shingle_words=3, max_bits=3)
+    firsts = groups.where(F.col(key) == F.col("component_id")).select(key)
+    return keyed.join(firsts, key, "left_semi").dropDuplicates([key]).select(*docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
