@@ -8,8 +8,9 @@ key instead of one row per sale, which also removes the skew of hot keys.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 MEASURE_NAMES = ["n_rows", "qty_sum", "revenue_sum", "revenue_n", "last_sale"]
 
@@ -60,3 +61,14 @@ def all_totals(facts: DataFrame) -> DataFrame:
     return src.groupingSets(sets, *GROUPING_COLUMNS).agg(
         *measures(), F.grouping_id().alias("_gid")
     )
+
+
+def write_totals(totals: DataFrame, path: str) -> DataFrame:
+    """Store the totals of ``all_totals`` with one folder for each key set, so that a report reads only its own."""
+    totals.write.partitionBy("_gid").parquet(path)
+    return read_totals(totals.sparkSession, path, totals.schema)
+
+
+def read_totals(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Totals that ``write_totals`` stored; without facts there are no files to take the schema from."""
+    return spark.read.schema(schema).parquet(path)

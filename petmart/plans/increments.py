@@ -15,7 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from petmart.operators.totals import GROUPING_COLUMNS, all_totals
+from petmart.operators.totals import GROUPING_COLUMNS, all_totals, read_totals, write_totals
 from petmart.plans.marts import REPORTS, MartInputs, Report
 from petmart.sinks.tables import path_exists, write_parquet
 from petmart.sources.tables import Star
@@ -50,12 +50,14 @@ def update_marts(spark: SparkSession, star: Star, batch: str, mart_dir: str, par
     known = [b for b in done if b.batch == batch]
     if not known:
         new, folder = all_totals(star.facts), f"totals/{uuid.uuid4().hex}"
-        write_parquet(add_totals(spark.read.parquet(f"{mart_dir}/{done[-1].totals}"), new) if done else new, f"{mart_dir}/{folder}")
+        stored = read_totals(spark, f"{mart_dir}/{done[-1].totals}", new.schema) if done else None
+        write_totals(add_totals(stored, new) if done else new, f"{mart_dir}/{folder}")
         known = [Row(number=len(done), batch=batch, totals=folder)]
         spark.createDataFrame(known, LOG).coalesce(1).write.mode("append").parquet(f"{mart_dir}/batches")
     out = f"{mart_dir}/reports/{known[0].number}"
     if not path_exists(spark, f"{out}/summary/_SUCCESS"):
-        inputs = MartInputs(star, spark.read.parquet(f"{mart_dir}/{known[0].totals}"))
+        totals = read_totals(spark, f"{mart_dir}/{known[0].totals}", all_totals(star.facts).schema)
+        inputs = MartInputs(star, totals)
 
         def write(report: Report) -> Row:
             path = f"{out}/{report.name}"

@@ -11,6 +11,7 @@ Means are exact: sums are kept as unscaled integers and rounded half up once.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -27,8 +28,9 @@ from petmart.operators.totals import (
     all_totals,
     grouping_id_of,
     totals_by,
+    write_totals,
 )
-from petmart.sinks.tables import fill_nulls, write_parquet
+from petmart.sinks.tables import fill_nulls, work_dir, write_parquet
 from petmart.sources.tables import Star
 
 MONEY = DecimalType(22, 2)
@@ -43,12 +45,13 @@ class MartInputs:
 
     @classmethod
     def materialized(cls, star: Star) -> "MartInputs":
-        """Compute every key set's totals in one pass and cut the lineage there.
+        """Compute every key set's totals in one pass and store them.
 
-        The checkpoint lands in ``spark.checkpoint.dir``, so a lost executor does
-        not force the fact to be scanned again.
+        They lie in the shared work folder, so a lost executor does not force the
+        fact to be scanned again.
         """
-        return cls(star, all_totals(star.facts).checkpoint(eager=True))
+        path = f"{work_dir(star.facts.sparkSession)}/petmart/totals/{uuid.uuid4().hex}"
+        return cls(star, write_totals(all_totals(star.facts), path))
 
     def by(self, grouping: str) -> DataFrame:
         if self._totals is None:

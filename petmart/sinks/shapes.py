@@ -16,10 +16,10 @@ def write_documents(df: DataFrame, path: str) -> int:
 
 
 def _escaped(c: Column) -> Column:
-    """Text of a key part with '\\' and ':' escaped by '\\'; NULL -> empty part."""
+    """Text of a key part with '\\' and ':' escaped by '\\'; NULL -> '\\N', which no escaped text equals."""
     text = c.cast("string")
     esc = F.regexp_replace(F.regexp_replace(text, r"\\", r"\\\\"), KEY_SEPARATOR, "\\\\" + KEY_SEPARATOR)
-    return F.coalesce(esc, F.lit(""))
+    return F.coalesce(esc, F.lit("\\N"))
 
 
 def key_value_rows(name: str, df: DataFrame, key_cols: list[str]) -> DataFrame:
@@ -32,7 +32,7 @@ def key_value_rows(name: str, df: DataFrame, key_cols: list[str]) -> DataFrame:
 def write_key_values(spark: SparkSession, reports: dict[str, tuple[DataFrame, list[str]]], path: str) -> DataFrame:
     """Write every report's entries into one key/value table; fail on a repeated key.
 
-    Returns (report_name, entries) from the written table.
+    Returns (report_name, entries) from the written table, for empty reports too.
     """
     parts = [key_value_rows(n, df, keys) for n, (df, keys) in reports.items()]
     table = parts[0]
@@ -43,7 +43,9 @@ def write_key_values(spark: SparkSession, reports: dict[str, tuple[DataFrame, li
     repeated = written.groupBy("key").count().where(F.col("count") > 1).limit(1).count()
     if repeated:
         raise RuntimeError("two report rows share a key")
-    return written.groupBy("report_name").agg(F.count(F.lit(1)).cast("bigint").alias("entries"))
+    counts = written.groupBy("report_name").agg(F.count(F.lit(1)).alias("entries"))
+    names = spark.createDataFrame([(name,) for name in reports], "report_name string")
+    return names.join(counts, "report_name", "left").select("report_name", F.coalesce("entries", F.lit(0)).cast("bigint").alias("entries"))
 
 
 def write_wide_column(df: DataFrame, path: str, partition_key: list[str], buckets: int | None = None) -> tuple[int, int]:

@@ -12,9 +12,10 @@ from petmart.sinks import shapes
 
 
 def test_key_escaping_and_json_value(spark):
-    df = spark.createDataFrame([("a:b", "c\\d", 1), (None, "x", None)], "p string, q string, n int")
+    df = spark.createDataFrame([("a:b", "c\\d", 1), (None, "x", None), ("", "x", 2), ("\\N", "x", 3)], "p string, q string, n int")
     rows = {r.key: json.loads(r.value) for r in shapes.key_value_rows("rep", df, ["p", "q"]).collect()}
-    assert rows == {"rep:a\\:b:c\\\\d": {"p": "a:b", "q": "c\\d", "n": 1}, "rep::x": {"q": "x"}}
+    assert rows == {"rep:a\\:b:c\\\\d": {"p": "a:b", "q": "c\\d", "n": 1}, "rep:\\N:x": {"q": "x"},
+                    "rep::x": {"p": "", "q": "x", "n": 2}, "rep:\\\\N:x": {"p": "\\N", "q": "x", "n": 3}}
 
 
 def test_repeated_key_fails(spark):
