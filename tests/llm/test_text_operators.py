@@ -152,10 +152,54 @@ def test_repeated_passages_stay_in_one_document(spark):
 
 def test_chunks_cover_the_text_and_survive_insertions():
     text = words(7, 500).encode()
-    starts, digests, counts = chunk_dedup.chunks(text)
-    assert starts[0] == 0 and counts.sum() == 500
-    moved = chunk_dedup.chunks(b"something  new\n" + text)[1]
-    assert len(set(digests) - set(moved)) <= 2
+    chunks = chunk_dedup.Chunks(text, 25)
+    assert chunks.bounds[0] == 0 and chunks.bounds[-1] == len(text) and chunks.words.sum() == 500
+    assert all(chunks.words[i:j].sum() >= 25 > chunks.words[i:j - 1].sum() for i, j in zip(chunks.first, chunks.end))
+    moved = chunk_dedup.Chunks(b"something  new\n" + text, 25).digests
+    assert len(set(chunks.digests) - set(moved)) <= 2
+
+
+def runs(text: str, size: int) -> list[tuple[str, ...]]:
+    own = text.split()
+    return [tuple(own[i:i + size]) for i in range(len(own) - size + 1)]
+
+
+def test_only_words_of_runs_that_another_document_holds_are_removed(spark):
+    # each text takes a passage of 20 to 90 words from each of four sources; no word comes twice in a text
+    rng, texts = np.random.default_rng(11), []
+    for doc in range(60):
+        own = []
+        for source in rng.permutation(4):
+            first = rng.integers(0, 210)
+            own += [f"own{doc}x{len(own) + i}" for i in range(15)]
+            own += [f"{ALPHABET[i % 18]}{source}x{i}" for i in range(first, first + rng.integers(20, 90))]
+        texts.append(" ".join(own))
+    left = {r.doc_id: r for r in chunk_dedup.drop_repeated_passages(documents(spark, texts)).collect()}
+    holders = defaultdict(set)
+    for doc, text in enumerate(texts):
+        for run in runs(text, 25):
+            holders[run].add(doc)
+    for doc, text in enumerate(texts):
+        own, shared = text.split(), set()
+        for i, run in enumerate(runs(text, 25)):
+            if min(holders[run]) < doc:
+                shared.update(range(i, i + 25))
+        kept = [own.index(word) for word in left[doc].text.split()]
+        assert len(own) - len(kept) == left[doc].removed_words
+        assert len(set(range(len(own))) - set(kept) - shared) == 0
+    # every repeated chunk stays whole in the first document that holds it
+    stays, first_holder = [set(chunk_dedup.Chunks(t.encode(), 25).digests.tolist()) for t in texts], {}
+    for doc, digests in enumerate(stays):
+        for digest in digests:
+            first_holder.setdefault(digest, doc)
+    for doc in range(len(texts)):
+        later = set().union(*stays[doc + 1:])
+        whole = " ".join(left[doc].text.split())
+        chunks = chunk_dedup.Chunks(texts[doc].encode(), 25)
+        for digest, i, j in zip(chunks.digests.tolist(), chunks.first, chunks.end):
+            if first_holder[digest] == doc and digest in later:
+                assert texts[doc][chunks.bounds[i]:chunks.bounds[j]].strip() in whole
+    assert sum(r.removed_words for r in left.values()) > 3000
 
 
 def test_toxicity_finds_held_out_texts(spark):
