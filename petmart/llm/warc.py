@@ -53,8 +53,9 @@ def write_archives(pages: DataFrame, path: str, key_col: str = "page_id", url_co
     payload = F.encode(F.coalesce(F.col(payload_col), F.lit("")), "UTF-8")
     rows = (pages.select(F.col(key_col).alias("key"), F.col(url_col).alias("url"), payload.alias("payload"))
             .withColumns({"digest": F.sha1("payload"), "bytes": F.octet_length("payload")}))
-    shared = (rows.where(F.col("bytes") >= min_revisit_bytes).groupBy("digest")
-              .agg(F.max("key").alias("keeper"), F.count("*").alias("copies")).where("copies > 1").drop("copies"))
+    # a table of its own, so that Spark can split the rows of a very common payload over several tasks of the join
+    shared = stored(rows.where(F.col("bytes") >= min_revisit_bytes).groupBy("digest")
+                    .agg(F.max("key").alias("keeper"), F.count("*").alias("copies")).where("copies > 1").drop("copies"), "shared_payloads")
     typed = rows.join(shared, "digest", "left").withColumn(
         "revisits", F.col("keeper").isNotNull() & ~F.col("key").eqNullSafe(F.col("keeper")))
     _records(typed, segment_bytes).write.option("lineSep", RECORD_END).option("compression", "gzip").text(path)
@@ -198,8 +199,8 @@ def record_summaries(chunks: DataFrame) -> DataFrame:
     the record that it refers to.
     """
     ends = stored(chunks.where("is_last").drop("chunk", "chunk_no", "is_last"), "records")  # the archives are read once
-    targets = (ends.where("record_type = 'response'").groupBy(F.col("record_id").alias("refers_to"))
-               .agg(F.first("payload_bytes").alias("full_bytes"), F.first("payload_digest").alias("full_digest")))
+    targets = stored(ends.where("record_type = 'response'").groupBy(F.col("record_id").alias("refers_to"))
+                     .agg(F.first("payload_bytes").alias("full_bytes"), F.first("payload_digest").alias("full_digest")), "revisited_records")
     own = ends.where("refers_to is null").select("record_id", "record_type", "refers_to", "payload_bytes", "payload_digest")
     others = ends.where("refers_to is not null").join(targets, "refers_to").select(
         "record_id", "record_type", "refers_to", F.col("full_bytes").alias("payload_bytes"),
