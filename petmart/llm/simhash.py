@@ -73,15 +73,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def near_pairs(prints: DataFrame, max_bits: int) -> DataFrame:
     """Links (a, b) that connect all distinct fingerprints within ``max_bits`` bits, directly or over others."""
     tiles = stored(_tiles(prints), "tiles")
-    sizes = tiles.groupBy("tile").agg(F.count("*").alias("parts"))
-    steps = F.array(*[F.lit(s) for s in _steps(max_bits)])
-    left = (tiles.select("tile", F.col("part").alias("part_a"), F.col("prints").alias("prints_a"),
-                         F.explode(steps).alias("step"))
-            .withColumn("near_tile", F.col("tile") + F.col("step")))
     # a tile number is four bit counts of 0 to 16, so there are never more than 17^4 of them
-    known = F.broadcast(sizes.select(F.col("tile").alias("near_tile")))
-    right = tiles.select(F.col("tile").alias("near_tile"), "part", "prints")
-    pairs = (left.join(known, "near_tile").join(right, "near_tile")
+    sizes = F.broadcast(tiles.groupBy(F.col("tile").alias("near_tile")).agg(F.count("*").alias("shares")))
+    steps = F.array(*[F.lit(s) for s in _steps(max_bits)])
+    # a tile of many parts meets its neighbours in as many shares, each with all of its parts and some of theirs
+    left = (tiles.select("tile", F.col("part").alias("part_a"), F.col("prints").alias("prints_a"), F.explode(steps).alias("step"))
+            .withColumn("near_tile", F.col("tile") + F.col("step")).join(sizes, "near_tile")
+            .withColumn("share", F.pmod(F.xxhash64("tile", "part_a"), "shares")))
+    right = (tiles.select(F.col("tile").alias("near_tile"), "part", "prints").join(sizes, "near_tile")
+             .select("near_tile", "part", "prints", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)).alias("share")))
+    pairs = (left.join(right, ["near_tile", "share"])
              .where((F.col("step") != 0) | (F.col("part_a") <= F.col("part")))
              .select("prints_a", "prints", ((F.col("step") == 0) & (F.col("part_a") == F.col("part"))).alias("same")))
 

@@ -80,6 +80,25 @@ def test_tiles_link_what_all_pairs_link():
     assert linked == want and len(found) < len(a) + len(b)
 
 
+def test_tiles_of_many_parts_link_what_all_pairs_link(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "TILE_ROWS", 5)
+    rng = np.random.default_rng(5)
+    prints = [0x0F0F]  # a long chain of near values, and others of the same bit counts
+    for _ in range(150):
+        prints.append(prints[-1] ^ (1 << int(rng.integers(0, 12))) ^ (1 << int(rng.integers(0, 62))))
+    prints = sorted(set(prints))
+    found = simhash.near_pairs(spark.createDataFrame([(p,) for p in prints], "fingerprint long"), 3).collect()
+
+    def groups(links):
+        root = {p: p for p in prints}
+        for _ in prints:
+            for a, b in links:
+                root[a] = root[b] = min(root[a], root[b])
+        return root
+
+    assert groups([(r.a, r.b) for r in found]) == groups([(a, b) for a in prints for b in prints if (a ^ b).bit_count() <= 3])
+
+
 def test_quality_counts_and_verdicts(spark):
     good = ".\n".join(words(s, 12) for s in range(5)) + "."
     texts = ODD_TEXTS + [good, good + "\nHome | About | Contact | Help.", "a | b | c | d | e | f.\n" * 3 + "x y z.", good.replace(" ", "## ")]
