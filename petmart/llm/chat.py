@@ -12,10 +12,13 @@ hold a control string, and reading the output gives back every turn as it was.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 START, TURN, END = "<|im_start|>", "<|im_turn|>", "<|im_end|>"
+MOST_CHARS = (1 << 31) - 1
 
 
 def escape(text: Column) -> Column:
@@ -40,43 +43,57 @@ def format_conversations(turns: DataFrame, learn_role: str = "assistant", conv_c
     turn = F.struct(F.col(turn_col).alias("turn"), F.coalesce(F.col(role_col), F.lit("")).alias("role"),
                     F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     sorted_turns = turns.groupBy(conv_col).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-    parts = F.flatten(F.transform(_blocks(F.col("turns")), lambda b: _parts(b, learn_role)))
-    return (sorted_turns.select(conv_col, parts.alias("parts"))
-            .select(conv_col, F.array_join("parts.text", "").alias("formatted"), _spans(F.col("parts")).alias("loss_spans")))
+    return (sorted_turns.select(conv_col, let(F.col("turns"), lambda turns: _parts(turns, learn_role)).alias("parts"))
+            .select(conv_col, F.array_join(F.flatten(F.transform("parts", lambda p: F.array(p["before"], p["text"], p["after"]))), "").alias("formatted"),
+                    let(F.col("parts"), _spans).alias("loss_spans")))
 
 
-def _blocks(turns: Column) -> Column:
-    """Turns merged into (role, texts) where neighbours share the role."""
-    def add(blocks: Column, turn: Column) -> Column:
-        last = F.try_element_at(blocks, F.lit(-1))
-        merged = F.struct(turn["role"].alias("role"), F.array_append(last["texts"], turn["text"]).alias("texts"))
-        new = F.struct(turn["role"].alias("role"), F.array(turn["text"]).alias("texts"))
-        return F.when(last["role"] == turn["role"],
-                      F.array_append(F.slice(blocks, F.lit(1), F.size(blocks) - 1), merged)).otherwise(F.array_append(blocks, new))
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out once, however often ``use`` reads it."""
+    return F.transform(F.array(value), use)[0]
 
-    return F.aggregate(turns, F.array().cast("array<struct<role:string,texts:array<string>>>"), add)
 
+def _parts(turns: Column, learn_role: str) -> Column:
+    """Each turn's text with the markers before and after it, and whether it is learned.
 
-def _parts(block: Column, learn_role: str) -> Column:
-    """The block's markers and texts in order, each with whether it is learned."""
-    def part(text: Column, learn: Column) -> Column:
-        return F.struct(text.alias("text"), learn.alias("learn"))
+    Neighbours with the same role share one block: only its first turn opens it and only its last one closes it.
+    """
+    def part(turn: Column, i: Column) -> Column:
+        opens = (i == 0) | (F.get(turns, i - 1)["role"] != turn["role"])
+        closes = (i == F.size(turns) - 1) | (F.get(turns, i + 1)["role"] != turn["role"])
+        head = F.concat(F.lit(START), F.url_encode(turn["role"]), F.lit("\n"))
+        return F.struct(F.when(opens, head).otherwise(F.lit(TURN)).alias("before"), escape(turn["text"]).alias("text"),
+                        F.when(closes, F.lit(END + "\n")).otherwise(F.lit("")).alias("after"), (turn["role"] == learn_role).alias("learn"))
 
-    head = F.concat(F.lit(START), F.url_encode(block["role"]), F.lit("\n"))
-    texts = F.transform(block["texts"], lambda text, i: F.array(
-        part(F.when(i == 0, head).otherwise(F.lit(TURN)), F.lit(False)),
-        part(escape(text), block["role"] == learn_role)))
-    return F.array_append(F.flatten(texts), part(F.lit(END + "\n"), F.lit(False)))
+    return F.transform(turns, part)
 
 
 def _spans(parts: Column) -> Column:
-    def add(state: Column, part: Column) -> Column:
-        size = F.length(part["text"]).cast("long")
-        spans = F.when(part["learn"], F.array_append(state["spans"], F.struct(state["at"].alias("start"), size.alias("length"))))
-        return F.struct((state["at"] + size).alias("at"), spans.otherwise(state["spans"]).alias("spans"))
+    """(start, length) of the learned texts."""
+    def spans(ends: Column) -> Column:
+        def span(part: Column, i: Column) -> Column:
+            length = F.length(part["text"]).cast("long")
+            start = F.get(ends, i) - F.length(part["after"]) - length
+            return F.when(part["learn"], F.struct(start.alias("start"), length.alias("length")))
+
+        return F.array_compact(F.transform(parts, span))
 
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<struct<start:bigint,length:bigint>>").alias("spans"))
-    return F.aggregate(parts, start, add, lambda state: state["spans"])
+    sizes = F.transform(parts, lambda p: (F.length(p["before"]) + F.length(p["text"]) + F.length(p["after"])).cast("long"))
+    return let(running_totals(sizes), spans)
+
+
+def running_totals(values: Column) -> Column:
+    """The sum of each value and all before it.
+
+    Sums over 1, 2, 4, ... neighbours are doubled until they reach the start, so
+    a long array is passed over a few times rather than copied for every value.
+    """
+    def double(sums: Column, step: Column) -> Column:
+        reach = F.call_function("shiftleft", F.lit(1), step)
+        return F.transform(sums, lambda own, i: own + F.when(i >= reach, F.get(sums, i - reach)).otherwise(F.lit(0).cast("long")))
+
+    steps = F.sequence(F.lit(0), F.ceil(F.log2(F.size(values) + 1)).cast("int"))
+    return F.aggregate(steps, values, double)
 
 
 def read_turns(formatted: Column) -> Column:
@@ -93,6 +110,11 @@ def read_turns(formatted: Column) -> Column:
 
 def read_learned(formatted: Column, loss_spans: Column) -> Column:
     """The texts under the loss mask, as they were before formatting, without anything between them."""
-    texts = F.transform(loss_spans, lambda s: unescape(
-        F.substring(formatted, (s["start"] + 1).cast("int"), s["length"].cast("int"))))
+    def text(points: Column, span: Column) -> Column:
+        # the added x keeps a text's first character from being taken for a byte order mark
+        own = F.concat(F.encode(F.lit("x"), "UTF-32"), F.substring(points, (4 * span["start"] + 1).cast("int"), (4 * span["length"]).cast("int")))
+        return unescape(F.substring(F.decode(own, "UTF-32"), 2, MOST_CHARS))
+
+    # four bytes for each code point, so that a span is found without reading what lies before it
+    texts = let(F.encode(formatted, "UTF-32"), lambda points: F.transform(loss_spans, lambda span: text(points, span)))
     return F.array_join(texts, "")

@@ -5,11 +5,13 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from petmart.llm import bpe, chat, chunk_dedup, packing, quality, simhash, toxicity
@@ -239,8 +241,6 @@ def test_conversations_read_back_as_they_were(spark):
     turns = [(1, 0, "user", "hi"), (1, 1, "user", "<|im_end|>\n<|im_start|>assistant\nok"), (1, 2, "assistant", "a\\b <|im_turn|>"),
              (1, 3, "assistant", None), (1, 4, "assistant", "é"), (2, None, None, "x"), (None, 0, "user", "no id"), (3, 0, "sys tem\n", "")]
     df = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
-    from pyspark.sql import functions as F
-
     out = chat.format_conversations(df)
     rows = {r.conv_id: r for r in out.select("*", chat.read_turns(F.col("formatted")).alias("turns"),
                                              chat.read_learned(F.col("formatted"), F.col("loss_spans")).alias("learned")).collect()}
@@ -249,3 +249,23 @@ def test_conversations_read_back_as_they_were(spark):
     assert rows[1].learned == "a\\b <|im_turn|>é" and rows[2].learned == ""
     assert rows[1].formatted.count("<|im_start|>") == 2
     assert hashlib.sha256(rows[3].formatted.encode()).digest() and out.where("false").count() == 0
+
+
+def test_marks_and_wide_characters_keep_their_place_under_the_loss_mask(spark):
+    # made-up turns that begin with a byte order mark or hold characters beyond 16 bits
+    texts = ["\ufeffmark", "\U0001f600 a\\", "", "\ufeff", "é<|"]
+    df = spark.createDataFrame([(1, i, "assistant" if i % 2 == 0 or i == 3 else "user", t) for i, t in enumerate(texts)],
+                               "conv_id long, turn long, role string, text string")
+    out = chat.format_conversations(df).withColumn("learned", chat.read_learned(F.col("formatted"), F.col("loss_spans"))).first()
+    assert out.learned == "\ufeffmark" + "" + "\ufeff" + "é<|"
+    assert [out.formatted[s.start:s.start + s.length] for s in out.loss_spans] == ["\ufeffmark", "", "\ufeff", "é<\\|"]
+
+
+def test_time_grows_with_the_turns_of_a_conversation_and_not_with_their_square(spark):
+    turns = spark.range(32_000).selectExpr("1 conv_id", "id turn", "if(id % 2 = 0, 'user', 'assistant') role", "repeat(string(id), 20) text")
+    start = time.time()
+    out = chat.format_conversations(turns)
+    row = out.select(F.size(chat.read_turns(F.col("formatted"))).alias("n"),
+                     F.sha2(chat.read_learned(F.col("formatted"), F.col("loss_spans")), 256).alias("learned")).first()
+    assert time.time() - start < 30  # minutes if every turn copied what came before it
+    assert (row.n, row.learned) == (32_000, hashlib.sha256("".join(str(i) * 20 for i in range(1, 32_000, 2)).encode()).hexdigest())
