@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 from petmart.llm.tasks import stored
 
 PIVOTS = 256
-NEAREST_PIVOTS = 32
+NEAREST_PIVOTS = 64
 BLOCK_ROWS = 16384
 QUERY_ROWS = 1024
-RERANK_SHARE = 0.52  # of every block, so that recall doesn't fall as a table grows
+RERANK_SHARE = 0.2  # of every block, so that recall doesn't fall as a table grows
 RERANK_LEAST = 1024  # small blocks are compared whole
 
 
@@ -100,7 +100,7 @@ class IndexBlock:
         place = np.argsort(near, axis=None, kind="stable")
         ends = np.cumsum(np.bincount(near.ravel(), minlength=len(pivots)))[:-1]
         self.posted = np.split(place // near.shape[1], ends)
-        self.places = np.split(place % near.shape[1], ends)
+        self.places = np.split((place % near.shape[1]).astype(np.int32), ends)
 
     def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int, share: float) -> pa.RecordBatch:
         compare = min(len(self.vectors), max(RERANK_LEAST, int(share * len(self.vectors))))
@@ -113,12 +113,15 @@ class IndexBlock:
         return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["query_id", "id", "score"])
 
     def footrule(self, near: np.ndarray) -> np.ndarray:
-        """Footrule distance of each vector's pivot order to the query's, less that of orders without a common pivot."""
-        size = len(near)
-        distance = np.zeros(len(self.vectors), np.int64)
+        """Half the footrule distance of each vector's pivot order to the query's, less that of orders without a common pivot.
+
+        A pivot that only one order holds counts as if it came right after the
+        other's last. One at places a and b thus saves (size - a) + (size - b) - |a - b|,
+        which is twice size - max(a, b).
+        """
+        distance = np.zeros(len(self.vectors), np.int32)
         for place, pivot in enumerate(near):
-            other = self.places[pivot]
-            distance[self.posted[pivot]] += np.abs(other - place) - (size - place) - (size - other)
+            distance[self.posted[pivot]] += np.maximum(self.places[pivot], place) - len(near)
         return distance
 
     def _best(self, query_id: int, closest: np.ndarray, scores: np.ndarray, k: int) -> tuple:
