@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from petmart.plans import (
     baskets,
+    drivers,
     entities,
     forecast,
     history,
@@ -27,6 +28,7 @@ from petmart.plans import (
     raw_quality,
     reach,
     refresh,
+    returns,
     segments,
     sellers,
     shares,
@@ -35,7 +37,7 @@ from petmart.plans import (
     trends,
 )
 from petmart.schema import DIM_BY_NAME, RAW_COLUMNS
-from petmart.sinks import shapes
+from petmart.sinks import graph, shapes
 from petmart.sinks.tables import ensure_checkpoint_dir, fill_nulls, memory_dir, work_dir, write_parquet
 from petmart.sources import exports, huge_csv
 from petmart.sources.tables import read_star, read_table
@@ -188,6 +190,10 @@ def seller_mart(spark: SparkSession, base_dir: str) -> DataFrame:
 def product_also_bought(spark, base_dir): return baskets.product_also_bought(read_star(spark, base_dir))
 @job
 def category_demand_forecast(spark, base_dir): return forecast.category_demand_forecast(read_star(spark, base_dir))
+@job
+def revenue_change_drivers(spark, base_dir): return drivers.revenue_change_drivers(read_star(spark, base_dir))
+@job
+def customer_return_forecast(spark, base_dir): return returns.customer_return_forecast(read_star(spark, base_dir))
 
 
 @job
@@ -328,12 +334,21 @@ def marts_document_export(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "collection string, documents bigint")
 
 
+def _keyed_reports(spark: SparkSession, base_dir: str) -> dict[str, tuple[DataFrame, list[str]]]:
+    reports = marts.build_all(read_star(spark, base_dir))
+    return {n: (df, list(marts.REPORT_BY_NAME[n].row_key)) for n, df in reports.items()}
+
+
 @job
 def marts_keyvalue_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every report row as a unique key and JSON value; returns (report_name, entries)."""
-    reports = marts.build_all(read_star(spark, base_dir))
-    keyed = {n: (df, list(marts.REPORT_BY_NAME[n].row_key)) for n, df in reports.items()}
-    return shapes.write_key_values(spark, keyed, output_dir(spark, "keyvalue"))
+    return shapes.write_key_values(spark, _keyed_reports(spark, base_dir), output_dir(spark, "keyvalue"))
+
+
+@job
+def marts_graph_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All reports as one graph of rows and the things they are about; returns (label, nodes, relationships)."""
+    return graph.write_graph(spark, _keyed_reports(spark, base_dir), output_dir(spark, "graph"))
 
 
 @job

@@ -22,11 +22,15 @@ def _escaped(c: Column) -> Column:
     return F.coalesce(esc, F.lit("\\N"))
 
 
+def row_id(name: str, key_cols: list[str]) -> Column:
+    """name:part:part..., which no other row of any report has."""
+    return F.concat_ws(KEY_SEPARATOR, F.lit(name), *[_escaped(F.col(c)) for c in key_cols])
+
+
 def key_value_rows(name: str, df: DataFrame, key_cols: list[str]) -> DataFrame:
     """(key, value): key = name:part:part..., value = the row as a JSON object."""
-    key = F.concat_ws(KEY_SEPARATOR, F.lit(name), *[_escaped(F.col(c)) for c in key_cols])
     value = F.to_json(F.struct(*[F.col(c) for c in df.columns]))
-    return df.select(key.alias("key"), value.alias("value"), F.lit(name).alias("report_name"))
+    return df.select(row_id(name, key_cols).alias("key"), value.alias("value"), F.lit(name).alias("report_name"))
 
 
 def write_key_values(spark: SparkSession, reports: dict[str, tuple[DataFrame, list[str]]], path: str) -> DataFrame:

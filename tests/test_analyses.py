@@ -12,9 +12,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from petmart import jobs
-from petmart.plans import baskets, entities, forecast, history, labels
+from petmart.plans import baskets, drivers, entities, forecast, history, labels, returns
 from petmart.schema import RAW_SCHEMA
 from petmart.sources.tables import Star, read_star, read_table
+from tests.compare import duck
 
 
 def test_a_buyer_of_everything_is_spread_and_still_counted_exactly(spark):
@@ -102,3 +103,56 @@ def test_conforming_twice_changes_nothing(spark, sf01):
         assert again.exceptAll(new).count() == 0 and new.exceptAll(again).count() == 0
         assert new.schema == old.schema and new.count() == old.count()
         assert new.drop(*columns).exceptAll(old.drop(*columns)).count() == 0
+
+
+def test_drivers_add_up_to_the_change(spark, sf01):
+    rows = jobs.revenue_change_drivers(spark, sf01).collect()
+    assert rows and all(abs(r.volume_effect + r.price_effect + r.assortment_effect - float(r.revenue - r.previous_revenue)) < 0.02 for r in rows)
+
+
+def test_each_effect_has_its_own_products(spark, sf01):
+    day, star = datetime.date, read_star(spark, sf01)
+    products = spark.createDataFrame([(1, "toys"), (2, "toys"), (3, None), (4, "food")], "product_key long, category string")
+    sold = [(1, 2020, 10, 100), (1, 2021, 15, 180), (2, 2021, 1, 7), (3, 2020, 0, 5), (3, 2021, 2, 9), (4, 2023, 1, 1), (9, 2022, 1, 1), (None, 2022, 1, 1)]
+    facts = spark.createDataFrame([(k, day(y, 3, 1), q, float(r)) for k, y, q, r in sold] + [(1, None, 5, 5.0), (4, day(2023, 1, 1), None, None)],
+                                  "product_key long, sale_date date, qty int, revenue double")
+    made = Star(facts, star.customers, star.sellers, products, star.stores, star.suppliers)
+    got = {(r.category, r.yr): [float(v) for v in r[2:]] for r in drivers.revenue_change_drivers(made).collect()}
+    # toys: 5 more units at 10 each, then 2 more a unit; a new product. 2022 and 2023 follow years without known sales.
+    assert got == {("toys", 2021): [187, 100, 50, 30, 7], (None, 2021): [9, 5, 0, 0, 4]}
+    made = Star(facts.limit(0), star.customers, star.sellers, products, star.stores, star.suppliers)
+    assert drivers.revenue_change_drivers(made).count() == 0
+
+
+KNOWN_CUSTOMERS = """
+WITH sold AS (
+  SELECT customer_nk, sale_date, max(sale_date) OVER () - 180 AS cut FROM star_facts f JOIN star_customers c ON c.customer_key = f.customer_key
+  WHERE customer_nk IS NOT NULL AND sale_date IS NOT NULL)
+SELECT customer_nk, max(sale_date) > any_value(cut), min(sale_date) <= any_value(cut) - 180,
+       count(*) FILTER (sale_date > cut - 180 AND sale_date <= cut) > 0, any_value(cut)
+FROM sold GROUP BY customer_nk HAVING min(sale_date) <= any_value(cut)"""
+
+
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.01", "sf0.1", "odd"])
+def test_return_forecast_is_better_than_the_earlier_share(spark, sf01, size):
+    folder = os.path.join(os.path.dirname(sf01), size)
+    known = duck(folder).sql(KNOWN_CUSTOMERS).fetchall()
+    got = {r.customer_nk: r for r in jobs.customer_return_forecast(spark, folder).collect()}
+    assert {c: r.returned for c, r in got.items()} == {c: returned for c, returned, *_ in known}
+    assert all(0 <= r.return_probability <= 1 for r in got.values())
+    share = np.mean([came for _, _, earlier, came, _ in known if earlier])
+    error, bound = (np.mean([(p(r) - r.returned) ** 2 for r in got.values()]) for p in (lambda r: r.return_probability, lambda r: share))
+    assert error < 0.9 * bound
+
+
+def test_return_forecast_knows_nothing_after_the_cut(spark, sf01):
+    star, cut = read_star(spark, sf01), duck(sf01).sql(KNOWN_CUSTOMERS).fetchall()[0][-1]
+    latest = cut + datetime.timedelta(days=180)
+    fewer = star.facts.where((F.col("sale_date") <= F.lit(cut)) | (F.col("sale_date") == F.lit(latest)))
+    full, less = (
+        {r.customer_nk: r.return_probability for r in returns.customer_return_forecast(Star(f, star.customers, *[None] * 4)).collect()}
+        for f in (star.facts, fewer))
+    assert full.keys() == less.keys() and np.allclose([full[c] for c in full], [less[c] for c in full])
+    assert returns.customer_return_forecast(Star(star.facts.limit(0), star.customers, *[None] * 4)).count() == 0
+    recent = fewer.where(F.col("sale_date") > F.lit(cut - datetime.timedelta(days=90)))  # nobody bought earlier
+    assert {r.return_probability for r in returns.customer_return_forecast(Star(recent, star.customers, *[None] * 4)).collect()} == {0.5}

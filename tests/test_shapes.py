@@ -8,7 +8,8 @@ import tempfile
 
 import pytest
 
-from petmart.sinks import shapes
+from petmart import jobs
+from petmart.sinks import graph, shapes
 
 
 def test_key_escaping_and_json_value(spark):
@@ -42,3 +43,29 @@ def test_wide_column_keeps_a_key_in_one_file(spark):
     located = spark.read.parquet(path).select("k", F.input_file_name().alias("file")).distinct()
     files_per_key = located.groupBy("k").agg(F.count(F.lit(1)).alias("f"))
     assert files_per_key.where("f > 1").count() == 0
+
+
+def test_graph_links_reports_through_what_they_name(spark):
+    goods = spark.createDataFrame([("a:b", "Rome", 1), ("a:b", None, 2), (None, "Rome", 3), ("", "x", 4)], "product string, city string, n int")
+    places = spark.createDataFrame([("Peru", 5), (None, 6)], "supplier_country string, n int")
+    homes = spark.createDataFrame([("Peru", 2020)], "country string, yr int")
+    reports = {"goods": (goods, ["product", "city"]), "places": (places, ["supplier_country"]), "homes": (homes, ["country"])}
+    path = tempfile.mkdtemp(prefix="graph-")
+    for _ in range(2):  # the second time it replaces the first
+        counts = {r.label: (r.nodes, r.relationships) for r in graph.write_graph(spark, reports, path).collect()}
+    assert {label: n for label, n in counts.items() if n != (0, 0)} == {
+        "goods": (4, 6), "places": (2, 1), "homes": (1, 2), "product": (2, 3), "city": (2, 3), "country": (1, 2), "yr": (1, 1)}
+    assert set(counts) == {*reports, *graph.ENTITY_LABELS.values()}
+    nodes = {r.id: (r.label, json.loads(r.properties)) for r in spark.read.parquet(f"{path}/nodes").collect()}
+    assert len(nodes) == 13
+    links = {tuple((nodes[i][0], *nodes[i][1].values()) for i in (r.from_id, r.to_id)) for r in spark.read.parquet(f"{path}/relationships").collect()}
+    assert links == {(("goods", "a:b", "Rome", 1), ("product", "a:b")), (("goods", "a:b", "Rome", 1), ("city", "Rome")), (("goods", "a:b", 2), ("product", "a:b")),
+                     (("goods", "Rome", 3), ("city", "Rome")), (("goods", "", "x", 4), ("product", "")), (("goods", "", "x", 4), ("city", "x")),
+                     (("places", "Peru", 5), ("country", "Peru")), (("homes", "Peru", 2020), ("country", "Peru")), (("homes", "Peru", 2020), ("yr", "2020"))}
+
+
+def test_all_reports_form_one_graph(spark, odd):
+    counts = {r.label: r for r in jobs.marts_graph_export(spark, odd).collect()}
+    assert len(counts) == 27
+    of_reports = sum(r.relationships for label, r in counts.items() if label.startswith("rpt_"))
+    assert of_reports == sum(r.relationships for label, r in counts.items() if not label.startswith("rpt_")) > 0
