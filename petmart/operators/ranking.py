@@ -48,3 +48,26 @@ def count_before(
         "_v", (F.col("_off") + F.col("_in")).cast("bigint").alias(out_col)
     )
     return df.join(ranked, order_val == ranked["_v"], "left").drop("_v")
+
+
+def count_before_in_groups(df: DataFrame, group_col: str, value_col: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """For each group and distinct value: ``n_before``, the rows of the group with a smaller value, and ``group_rows``.
+
+    All groups are ranked in one pass, without a job of its own for the bounds.
+    There should be few groups, as each has one row of bounds that goes to every
+    task. NULL values are left out.
+    """
+    counts = df.where(F.col(value_col).isNotNull()).groupBy(group_col, value_col).agg(F.count(F.lit(1)).alias("_n"))
+    shares = F.array(*[F.lit(i / buckets) for i in range(1, buckets)])
+    bounds = counts.groupBy(group_col).agg(F.percentile_approx(value_col, shares, 4 * buckets).alias("_bounds"))
+    bucket = F.size(F.filter("_bounds", lambda b: b < F.col(value_col))).alias("_b")
+    bucketed = counts.join(F.broadcast(bounds), group_col).select(group_col, value_col, "_n", bucket)
+    before = (Window.unboundedPreceding, -1)
+    own = F.sum("_n").over(Window.partitionBy(group_col, "_b").orderBy(value_col).rowsBetween(*before))
+    # one row per bucket of a group
+    sizes = bucketed.groupBy(group_col, "_b").agg(F.sum("_n").alias("_size"))
+    earlier = F.sum("_size").over(Window.partitionBy(group_col).orderBy("_b").rowsBetween(*before))
+    offsets = sizes.select(group_col, "_b", F.coalesce(earlier, F.lit(0)).alias("_earlier"),
+                           F.sum("_size").over(Window.partitionBy(group_col)).alias("group_rows"))
+    return bucketed.withColumn("_own", F.coalesce(own, F.lit(0))).join(F.broadcast(offsets), [group_col, "_b"]).select(
+        group_col, value_col, (F.col("_earlier") + F.col("_own")).alias("n_before"), "group_rows")

@@ -2,24 +2,41 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from petmart.functions import safe_ratio
 from petmart.operators.lookup import attach_row
-from petmart.operators.ranking import count_before
+from petmart.operators.ranking import count_before_in_groups
 from petmart.plans.marts import MartInputs, _customers_joined, rpt_customer_avg_order, rpt_quality_extremes
 
 MONEY = DecimalType(22, 2)
 QUANTILES = (0.25, 0.5, 0.75, 0.9, 0.99)
 
 
-def _score(n_before: str, n: str) -> F.Column:
-    """1..5 from the share of customers ranked worse; NULL for a NULL measure."""
-    p = F.when(F.col(n) <= 1, F.lit(0.0)).otherwise(F.col(n_before) / (F.col(n) - 1))
-    s = F.least(F.lit(5), F.lit(1) + F.floor(p * 5).cast("int"))
-    return F.when(F.col(n_before).isNotNull(), s).cast("int")
+SCORES = {"recency_days": "r_score", "frequency": "f_score", "monetary": "m_score"}
+
+
+def _worth(measure: str) -> Column:
+    """A measure as a number that is larger for better customers."""
+    value = F.col(measure).cast(MONEY)
+    return -value if measure == "recency_days" else value
+
+
+def score_starts(customers: DataFrame) -> DataFrame:
+    """One row with an array for each measure: the scores 1 to 5 that occur, and the worth from which each is given.
+
+    A score is the fifth of the customers, from the worst, in which a value lies.
+    All measures are ranked together. ``SCORES`` times five values come out, so
+    the customers themselves are never joined with their ranks.
+    """
+    values = F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), _worth(m).alias("worth")) for m in SCORES])).alias("v")
+    ranked = count_before_in_groups(customers.select(values).select("v.*"), "measure", "worth")
+    place = F.when(F.col("group_rows") <= 1, 0.0).otherwise(F.col("n_before") / (F.col("group_rows") - 1))
+    score = F.least(F.lit(5), 1 + F.floor(place * 5)).cast("int").alias("score")
+    starts = ranked.groupBy("measure", score).agg(F.min("worth").alias("worth"))
+    return starts.agg(*[F.collect_list(F.when(F.col("measure") == m, F.struct("score", "worth"))).alias(f"{m}_starts") for m in SCORES])
 
 
 def customer_rfm_segments(inp: MartInputs) -> DataFrame:
@@ -32,25 +49,15 @@ def customer_rfm_segments(inp: MartInputs) -> DataFrame:
         F.sum("revenue_sum").cast(MONEY).alias("monetary"),
     )
     c = attach_row(c, as_of).withColumn("recency_days", F.datediff("_as_of", "_last").cast("int"))
-    # one row per customer, read by the three rank passes below
+    # one row per customer, ranked and then scored
     c = c.select("customer_nk", "recency_days", "frequency", "monetary").checkpoint(eager=True)
-    # worse = longer since the last sale, fewer sales, less money
-    c = count_before(c, "recency_days", descending=True, out_col="_r_before")
-    c = count_before(c, "frequency", out_col="_f_before")
-    c = count_before(c, "monetary", out_col="_m_before")
-    counts = c.agg(
-        F.count("recency_days").alias("_nr"), F.count("frequency").alias("_nf"), F.count("monetary").alias("_nm")
-    )
-    c = attach_row(c, counts)
-    c = c.select(
-        "customer_nk", "recency_days", "frequency", "monetary",
-        _score("_r_before", "_nr").alias("r_score"),
-        _score("_f_before", "_nf").alias("f_score"),
-        _score("_m_before", "_nm").alias("m_score"),
-    )
-    return c.withColumn("rfm_code", F.concat(
-        F.col("r_score").cast("string"), F.col("f_score").cast("string"), F.col("m_score").cast("string")
-    ))
+
+    def score(measure: str) -> Column:
+        reached = F.filter(f"{measure}_starts", lambda start: start["worth"] <= _worth(measure))
+        return F.array_max(F.transform(reached, lambda start: start["score"]))
+
+    scored = attach_row(c, score_starts(c)).select(*c.columns, *[score(m).alias(name) for m, name in SCORES.items()])
+    return scored.withColumn("rfm_code", F.concat(*[F.col(name).cast("string") for name in SCORES.values()]))
 
 
 def customer_cohort_retention(inp: MartInputs) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql.types import DecimalType
 
 from petmart.functions import mean_half_up, null_safe_hash, parse_sale_date, unscaled
 from petmart.operators.dedup import first_per_key
-from petmart.operators.ranking import count_before
+from petmart.operators.ranking import count_before, count_before_in_groups
 from petmart.plans.marts import pearson_or_zero
 from petmart.sinks.tables import fill_nulls
 
@@ -110,3 +110,12 @@ def test_dense_key_equals_global_row_number(spark):
         w = Window.orderBy(F.asc_nulls_first("k"))
         want = {r.k: r.n for r in df.select("k", F.row_number().over(w).alias("n")).collect()}
         assert got == want
+
+
+def test_count_before_in_groups_is_exact(spark):
+    rows = [(g, (k * k * 7919) % m if k % 11 else None) for g, m in (("a", 50), ("b", 100_000), ("c", 1)) for k in range(700)] + [("d", None)]
+    got = count_before_in_groups(spark.createDataFrame(rows, "g string, v int"), "g", "v", buckets=9).collect()
+    known = {g: [v for h, v in rows if h == g and v is not None] for g in "abc"}
+    assert {(r.g, r.v): (r.n_before, r.group_rows) for r in got} == {
+        (g, v): (sum(w < v for w in values), len(values)) for g, values in known.items() for v in set(values)}
+    assert len(got) == sum(len(set(values)) for values in known.values())
