@@ -7,8 +7,9 @@ columns gives the counts of all shorter phrases and words too. Windows of a
 single word have nothing to roll up and are added to the counts of words.
 
 Most windows occur once, and would make the largest shuffle. A phrase can't be
-more frequent than any shorter run of words in it, so runs of two and then three
-words are counted first, by hash, and windows end before a run that is too rare.
+more frequent than any shorter run of words in it, so single words and then runs
+of two and three are counted first, by hash, and windows end before a run that is
+too rare. Rare words are only added up, for the size of their group.
 A table of bits, whose size is fixed, tells the frequent runs; where two share a
 bit a window may be longer than needed, which changes no result.
 """
@@ -94,9 +95,9 @@ def marked(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 
 def frequent_runs(texts: DataFrame, least: int) -> np.ndarray:
-    """A table of ``FILTER_BITS`` bits with a bit for each run of 2 to ``FILTER_WORDS`` words that occurs ``least`` times."""
+    """A table of ``FILTER_BITS`` bits with a bit for each run of up to ``FILTER_WORDS`` words that occurs ``least`` times."""
     table = np.zeros(FILTER_BITS // 8, np.uint8)
-    for size in range(2, FILTER_WORDS + 1):
+    for size in range(1, FILTER_WORDS + 1):
         table |= _frequent(texts, least, size, table)
     return table
 
@@ -107,7 +108,7 @@ def _frequent(texts: DataFrame, least: int, size: int, shorter: np.ndarray) -> n
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group, found, words in word_runs(batches):
             hashes = run_hashes(group, found, words, size)
-            if size > 2:  # both runs that are one word shorter must be frequent
+            if size > 1:  # both runs that are one word shorter must be frequent
                 inner = marked(known.value, run_hashes(group, found, words, size - 1))
                 hashes = hashes[inner[:-1] & inner[1:]]
             runs, n = np.unique(hashes[hashes > 0] & RUN_HASH, return_counts=True)
@@ -123,15 +124,19 @@ def _frequent(texts: DataFrame, least: int, size: int, shorter: np.ndarray) -> n
 
 
 def windows(table: np.ndarray, group: str, found: np.ndarray, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Each different window as a row of word numbers, 0 where it is padded, and how often it occurs."""
-    frequent = {size: marked(table, run_hashes(group, found, words, size)) for size in range(2, FILTER_WORDS + 1)}
+    """Each different window as a row of word numbers, 0 where it is padded, and how often it occurs.
+
+    All windows that begin with a rare word are one row without words.
+    """
+    frequent = {size: marked(table, run_hashes(group, found, words, size)) for size in range(1, FILTER_WORDS + 1)}
     size = len(found) - MAX_WORDS
-    columns, open_ = [found[:size]], np.ones(size, bool)
+    open_ = frequent[1][:size]
+    columns = [np.where(open_, found[:size], 0)]
     for lead in range(1, MAX_WORDS):
         longest = min(lead + 1, FILTER_WORDS)  # of the runs that end with this word
         open_ = open_ & frequent[longest][lead + 1 - longest:][:size]
         columns.append(np.where(open_, found[lead:lead + size], 0))
-    rows = np.stack(columns)[:, columns[0] > 0]
+    rows = np.stack(columns)[:, found[:size] > 0]
     key = rows[0]
     for column in rows[1:]:  # windows so far, numbered without gaps, so that the next word fits in
         key = np.unique(key * len(words) + column, return_inverse=True)[1]
@@ -162,7 +167,7 @@ def count_phrases(texts: DataFrame, least: int) -> DataFrame:
     begun = sized.where((last_word != "") & ((F.col("size") == 1) | (F.col("n") >= least))).select(
         "group", "size", F.concat_ws(" ", *WORDS).alias("phrase"), "n")
     # a word before the end of its window begins no phrase, so it needs no shorter prefixes
-    single = counted.where(alone).select("group", F.lit(1).alias("size"), F.col(WORDS[0]).alias("phrase"), "n")
+    single = counted.where(alone & (F.col(WORDS[0]) != "")).select("group", F.lit(1).alias("size"), F.col(WORDS[0]).alias("phrase"), "n")
     found = begun.unionByName(single).groupBy("group", "size", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
     totals = counted.groupBy("group").agg(F.sum("n").alias("n"))
     return found.unionByName(totals.select("group", F.lit(0).alias("size"), F.lit("").alias("phrase"), "n"))
