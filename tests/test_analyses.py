@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 import os
 import tempfile
+import time
 from collections import defaultdict
 
 import numpy as np
@@ -92,6 +93,20 @@ def test_discovery_gives_columns_to_their_dimensions(spark, sf01):
     assert len(empty) == 250 and {(r.counted_rows, r.agreement) for r in empty} == {(0, None)}
 
 
+def test_discovery_counts_large_keys_alike_and_clears_its_shuffles(spark, sf01):
+    def shuffles():
+        files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {f for f in files.mkString("\n").split("\n") if f.endswith(".data")}
+
+    raw, before = read_table(spark, sf01, "mock_data"), shuffles()
+    found = entities.raw_entity_discovery(raw)
+    deadline = time.monotonic() + 20
+    while shuffles() - before and time.monotonic() < deadline:
+        time.sleep(0.2)
+    assert not shuffles() - before
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, entities.raw_entity_discovery(raw, task_rows=100).collect()))
+
+
 def test_conforming_twice_changes_nothing(spark, sf01):
     star, first, second = read_star(spark, sf01), tempfile.mkdtemp(prefix="labels-"), tempfile.mkdtemp(prefix="labels-")
     labels.star_label_conform(spark, star, first)
