@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from petmart.llm.tasks import stored
 
 ALLOW, BLOCK = "allow", "block"
-SAMPLE_ROWS = 20000  # most labelled URLs that a model learns from
 TREES, DEPTH = 20, 4
 PRIOR_ROWS = 20  # a suffix counts as having so many more URLs, judged like all of them
 FEATURES = ["length", "depth", "digit_share", "entropy", "parameters", "suffix_blocked", "suffix_urls"]
@@ -78,18 +77,17 @@ def _with_features(urls: DataFrame, suffixes: DataFrame, blocked_share: float) -
 def fit_urls(labelled: DataFrame, url_col: str = "url", label_col: str = "blocked") -> UrlModel:
     """Learn from URLs whose ``label_col`` is true or 1 if they are to be blocked.
 
-    Of more than ``SAMPLE_ROWS`` different URLs those with the smallest hashes are
-    used. Half of them give the numbers for each suffix, so that the trees see
-    these as they will be for new URLs, and learn from the other half. Rows without
-    a URL or a label are left out.
+    All different URLs are used. Half of them give the numbers for each suffix, so
+    that the trees see these as they will be for new URLs, and learn from the other
+    half. Rows without a URL or a label are left out.
     """
     rows = labelled.select(F.col(url_col).alias("_url"), F.col(label_col).cast("int").cast("double").alias("label")).dropna().distinct()
-    sample = stored(rows.orderBy(F.xxhash64("_url"), "label").limit(SAMPLE_ROWS), "urls")
+    known = stored(rows, "urls")
     for_suffixes = F.xxhash64(F.lit("half"), F.col("_url")) % 2 == 0
-    share = sample.agg(F.coalesce(F.avg("label"), F.lit(0.0))).first()[0]
+    share = known.agg(F.coalesce(F.avg("label"), F.lit(0.0))).first()[0]
     suffix = lexical_features(F.col("_url"))["suffix"].alias("suffix")
-    suffixes = stored(sample.where(for_suffixes).groupBy(suffix).agg(F.count("*").alias("urls"), F.sum("label").alias("blocked")), "suffixes")
-    rest = sample.where(~for_suffixes)
+    suffixes = stored(known.where(for_suffixes).groupBy(suffix).agg(F.count("*").alias("urls"), F.sum("label").alias("blocked")), "suffixes")
+    rest = known.where(~for_suffixes)
     if rest.select("label").distinct().count() < 2:
         return UrlModel(None, suffixes, share)
     learner = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=7)

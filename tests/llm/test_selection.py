@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from petmart.llm import importance, phrases, urls
 
@@ -99,6 +100,13 @@ def test_trees_find_held_out_urls(spark):
     assert right >= 0.97 * 400
 
 
+def test_every_labelled_url_is_learnt_from(spark):
+    # made-up addresses, more than a model once learnt from
+    rows = spark.range(50000).select(F.format_string("http://a%d.x%d/", "id", F.col("id") % 3).alias("url"), F.lit(False).alias("blocked"))
+    for_suffixes = rows.where(F.xxhash64(F.lit("half"), F.col("url")) % 2 == 0).count()
+    assert urls.fit_urls(rows).suffixes.agg(F.sum("urls")).first()[0] == for_suffixes > 20000
+
+
 def test_entropy_and_counts_of_a_url(spark):
     cases = ["http://a.b/c/d?x=1&y=22#z", "aaaa", "", "é数é数"]
     df = spark.createDataFrame([(u,) for u in cases], "url string")
