@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from petmart.functions import parse_sale_date
+from petmart.functions import null_safe_hash, parse_sale_date
 from petmart.schema import DIMENSIONS, text_limits
 
 # Label of each dimension in the conflict report, in dimension order.
@@ -49,8 +49,13 @@ def sale_date_parse_audit(raw: DataFrame) -> DataFrame:
 
 
 def raw_duplicate_summary(raw: DataFrame) -> DataFrame:
-    """Rows, distinct rows and repeats over all columns (NULL equal to NULL)."""
-    groups = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_n"))
+    """Rows, distinct rows and repeats over all columns (NULL equal to NULL).
+
+    Rows are compared by a 128-bit hash, made of two that read the columns in
+    opposite order, so that only two numbers of each row are shuffled and held.
+    """
+    hashes = null_safe_hash(*raw.columns).alias("_forwards"), null_safe_hash(*reversed(raw.columns)).alias("_backwards")
+    groups = raw.select(*hashes).groupBy("_forwards", "_backwards").agg(F.count(F.lit(1)).alias("_n"))
     s = groups.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"),
         F.count(F.lit(1)).cast("bigint").alias("distinct_rows"),

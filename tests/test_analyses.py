@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from petmart import jobs
-from petmart.plans import baskets, drivers, entities, forecast, history, labels, returns
+from petmart.plans import baskets, drivers, entities, forecast, history, labels, raw_quality, returns
 from petmart.schema import RAW_SCHEMA
 from petmart.sources.tables import Star, read_star, read_table
 from tests.compare import duck
@@ -107,6 +107,14 @@ def test_discovery_counts_large_keys_alike_and_clears_its_shuffles(spark, sf01):
     assert sorted(map(tuple, found.collect())) == sorted(map(tuple, entities.raw_entity_discovery(raw, task_rows=100).collect()))
 
 
+def test_repeats_are_counted_from_two_numbers_a_row(spark, capsys):
+    rows = [(None, "a", "x" * 999), ("a", None, "x" * 999), ("", "a", None), (None, "a", "x" * 999), (None, None, None)]
+    counted = raw_quality.raw_duplicate_summary(spark.createDataFrame(rows, "a string, b string, c string"))
+    assert tuple(counted.first()) == (5, 4, 1, 1)
+    counted.explain()
+    assert "hashpartitioning(_forwards" in capsys.readouterr().out
+
+
 def test_conforming_twice_changes_nothing(spark, sf01):
     star, first, second = read_star(spark, sf01), tempfile.mkdtemp(prefix="labels-"), tempfile.mkdtemp(prefix="labels-")
     labels.star_label_conform(spark, star, first)
