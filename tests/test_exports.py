@@ -5,11 +5,12 @@ from __future__ import annotations
 import datetime
 import tempfile
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from petmart.schema import RAW_COLUMNS, RAW_SCHEMA
 from petmart.sources import exports
-from petmart.sources.csv_records import split_body
+from petmart.sources.csv_records import split_body, split_exports
 from petmart.sources.tables import read_table
 
 FILES_SCHEMA = "file_name string, arrived_at timestamp, body string"
@@ -77,6 +78,17 @@ def test_unclosed_quote_with_fifty_fields(spark):
     assert [r.reason for r in exports.bad_records(c).collect()] == ["unclosed_quote"]
 
 
+def test_records_are_passed_on_in_small_batches():
+    # made-up export text for the test
+    body = "id\n" + "".join(f"{i},é\n" for i in range(4500))
+    files = pa.RecordBatch.from_pydict({"file_name": ["a", "b", "c"], "arrived_at": [1, 2, 3], "body": [body, None, "id\n7"]})
+    parts = list(split_exports([files]))
+    assert [p.num_rows for p in parts] == [2000, 2000, 500, 1]
+    rows = pa.Table.from_batches(parts).to_pylist()
+    assert [(r["file_name"], r["arrived_at"], r["record_number"], r["fields"]) for r in rows] == [
+        *[("a", 1, i + 1, [str(i), "é"]) for i in range(4500)], ("c", 3, 1, ["7"])]
+
+
 def test_rerun_and_redelivery_load_nothing_twice(spark, sf01):
     files = read_table(spark, sf01, "mock_csv")
     target = tempfile.mkdtemp(prefix="load-")
