@@ -89,6 +89,16 @@ def test_records_are_passed_on_in_small_batches():
         *[("a", 1, i + 1, [str(i), "é"]) for i in range(4500)], ("c", 3, 1, ["7"])]
 
 
+def test_a_file_of_several_batches_is_loaded_whole(spark):
+    # made-up export text for the test
+    body = "id\n" + "".join(f"{i}{',' * 49}\n" for i in range(4500)) + "x\n"
+    files = spark.createDataFrame([("a.csv", datetime.datetime(2025, 1, 2), body)], FILES_SCHEMA)
+    target = tempfile.mkdtemp(prefix="load-")
+    assert exports.load_exports(spark, files, target) == {"files": 1, "good": 4500, "bad": 1}
+    assert exports.quarantine(spark, target).first().record_number == 4501
+    assert exports.loaded_raw(spark, target).agg(F.sum("id")).first()[0] == sum(range(4500))
+
+
 def test_rerun_and_redelivery_load_nothing_twice(spark, sf01):
     files = read_table(spark, sf01, "mock_csv")
     target = tempfile.mkdtemp(prefix="load-")
