@@ -41,13 +41,15 @@ DELIVERY_SCHEMA = "file_name string, arrived_at timestamp_ntz, body string"
 
 
 def delivery_stream(spark: SparkSession, landing: str, schema: str = DELIVERY_SCHEMA,
-                    files_per_batch: int = 1) -> DataFrame:
-    """Deliveries as a stream; files are taken in modification-time order."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing)
-    )
+                    files_per_batch: int = 1, bytes_per_batch: int | None = None) -> DataFrame:
+    """Deliveries as a stream; files are taken in modification-time order.
+
+    A micro-batch takes ``files_per_batch`` files or, if given, about ``bytes_per_batch``
+    of them. Each one has a fixed cost, and a star build also writes all
+    dimensions again, so a backlog of many files is taken in faster by size.
+    """
+    limit = ("maxBytesPerTrigger", bytes_per_batch) if bytes_per_batch else ("maxFilesPerTrigger", files_per_batch)
+    return spark.readStream.schema(schema).option(*limit).parquet(landing)
 
 
 def earliest_if_new(name: tuple, deliveries: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
