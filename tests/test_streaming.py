@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import tempfile
 
 from pyspark.sql import functions as F
@@ -113,3 +114,17 @@ def test_streamed_star_equals_a_batch_build_though_a_merge_stops(spark, sf01, mo
         own, other = (t[spec.name].select(spec.key_col, *spec.natural_key) for t in (tables, want))
         assert own.exceptAll(other).count() == 0 and other.exceptAll(own).count() == 0
     star.summarize(spark, tables)
+
+
+def test_a_backlog_of_files_is_taken_in_by_size(spark):
+    base = tempfile.mkdtemp(prefix="stream-")
+    # made-up export text for the test
+    for i in range(5):
+        rows = [(f"{i}.csv", datetime.datetime(2025, 1, i + 1), f"id\n{i}" + "," * 49)]
+        spark.createDataFrame(rows, stream.DELIVERY_SCHEMA).coalesce(1).write.parquet(f"{base}/landing/{i}")
+    for limit, batches in (({"bytes_per_batch": 1 << 30}, 1), ({"files_per_batch": 1}, 5)):
+        target = f"{base}/star-{batches}"
+        deliveries = stream.delivery_stream(spark, f"{base}/landing/*", **limit)
+        stream.run_until_caught_up([stream.start_star_build(deliveries, target, f"{target}/checkpoint")])
+        assert len(merge.finished_merges(spark, f"{target}/star")) == batches
+        assert merge.merged_tables(spark, f"{target}/star")["fact_sales"].count() == 5
