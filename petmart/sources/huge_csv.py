@@ -18,7 +18,6 @@ from collections.abc import Iterable, Iterator
 from itertools import batched
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +32,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 QUOTED_TEXT = re.compile(r'"(?:[^"]++|"")*+')
 CLOSED_LATER = '"\n'  # stands for the text after a part, where that closes an open quote
 ROWS_AT_ONCE = 2000
+PART_CHARS = 4 << 20  # of text worked on at once
 SPLIT = pa.schema([("part", pa.int64()), ("record_number", pa.int64()), ("record", pa.string()), ("fields", pa.list_(pa.string())),
                    ("unclosed", pa.bool_())])
 DESCRIPTION = pa.schema([("part", pa.int64()), ("closes", pa.bool_()), ("outside", pa.list_(pa.int64())), ("inside", pa.list_(pa.int64()))])
@@ -125,32 +125,37 @@ def join_pieces(text: str) -> tuple[str, list[str | None], bool]:
 
 
 def part_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, str]]:
-    """(place in the file, text) of each part, from its lines; the file's header line is left out."""
-    part, texts = None, []
+    """(place in the file, text) of each part, from its lines; the file's header line is left out.
+
+    A part ends where another block of the file begins, or at the line that brings it to
+    ``PART_CHARS``, so a task holds little text however large its block is. The place of a
+    part inside a block lies between those of this block and the next, since a character
+    takes a byte or more.
+    """
+    block, taken, part, lines, size = None, 0, 0, [], 0
 
     def whole() -> tuple[int, str]:
-        text = "".join(texts)
+        text = "\n".join(lines) + "\n"
         return part, text if part else text[text.index("\n") + 1:]
 
     for batch in batches:
-        places = batch.column(1).to_numpy()
-        edges = [0, *(np.flatnonzero(np.diff(places)) + 1).tolist(), len(places)]
-        for first, end in zip(edges, edges[1:]):
-            if end > first:
-                if texts and places[first] != part:
+        for line, place in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            if place != block or size >= PART_CHARS:
+                if lines:
                     yield whole()
-                    texts = []
-                part = int(places[first])
-                texts.append("\n".join(batch.column(0)[first:end].to_pylist()) + "\n")
-    if texts:
+                taken = taken + size if place == block else 0
+                block, part, lines, size = place, place + max(taken - 1, 0), [], 0
+            lines.append(line)
+            size += len(line) + 1
+    if lines:
         yield whole()
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """The records of the CSV file at ``path`` as rows of RECORDS, numbered from 1 over the whole file.
 
-    Spark cuts the file into parts of ``spark.sql.files.maxPartitionBytes``; a task
-    holds the text of one. A compressed file is one part.
+    Spark cuts the file into blocks of ``spark.sql.files.maxPartitionBytes``, and a task
+    cuts its block into smaller parts. A compressed file is one block.
     """
     lines = spark.read.option("lineSep", "\n").text(path).select(
         F.make_valid_utf8("value").alias("line"), F.col("_metadata.file_block_start").alias("part"))
@@ -162,12 +167,14 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
                                                "inside": list(map(int, effects[1]))}], DESCRIPTION)
 
     rows = lines.mapInArrow(describe_parts, "part long, closes boolean, outside array<long>, inside array<long>").collect()
-    starts = spark.sparkContext.broadcast(plan(sorted(map(tuple, rows), key=lambda row: row[0])))  # a small row for each part
+    planned = plan(sorted(map(tuple, rows), key=lambda row: row[0]))
+    # a small row for each part, as plain tuples, which executors can read without this module
+    starts = spark.sparkContext.broadcast({part: tuple(start) for part, start in planned.items()})
 
     def split(pieces: bool):
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for part, text in part_texts(batches):
-                start = starts.value[part]
+                start = Start(*starts.value[part])
                 if pieces and not (start.in_quotes or start.closed_later):
                     continue
                 found = ((part, *r) for r in split_part(text, start) if (r[2] is None) == pieces)

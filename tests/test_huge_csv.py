@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from petmart.schema import RAW_COLUMNS
@@ -40,6 +41,20 @@ def test_any_two_cuts_give_the_records_of_the_whole():
     assert in_parts(lines, list(range(len(lines)))) == want
 
 
+def test_a_block_is_worked_on_in_small_parts(monkeypatch):
+    monkeypatch.setattr(huge_csv, "PART_CHARS", 8)
+    lines = BODY.split("\n")
+    block = sum(len(f"{line}\n".encode()) for line in lines[:12])  # where the second block of the file begins
+    places = [0] * 13 + [block] * (len(lines) - 13)  # a line that begins there still belongs to the first block
+    for rows in (1, 5, len(lines)):
+        batches = [pa.RecordBatch.from_arrays([pa.array(lines[i:i + rows]), pa.array(places[i:i + rows])], names=["line", "part"])
+                   for i in range(0, len(lines), rows)]
+        parts = list(huge_csv.part_texts(batches))
+        assert max(len(text) for _, text in parts) < 8 + 1 + max(map(len, lines))
+        assert len({part for part, _ in parts}) == len(parts) > 5 and parts == sorted(parts)
+        assert "".join(text for _, text in parts) == "\n".join(lines[1:]) + "\n"
+
+
 def test_a_file_is_read_in_many_parts(spark):
     row = '{i},"Ann\n{i}","O""Neil, é"' + "," * 47
     folder = tempfile.mkdtemp(prefix="huge-")
