@@ -30,7 +30,9 @@ MAX_WORDS = 4
 WORDS = [f"w{i}" for i in range(1, MAX_WORDS + 1)]
 FILTER_WORDS = 3
 FILTER_BITS = 1 << 26
-RUN_HASH = np.uint64((1 << 40) - 1)  # the part of a run's hash that is counted; short hashes make a smaller shuffle
+# The part of a run's hash that is counted: its upper bits tell the range in which it is, and only the lower ones are listed there.
+RANGES, LISTED_BITS = 1024, 31
+RUN_HASH = np.uint64((RANGES << LISTED_BITS) - 1)
 SLICE_BYTES = 4 << 20  # of text worked on at once
 BREAK = b"."
 # pieces end at .,;:!? and at line breaks; A-Z are lower-cased
@@ -94,6 +96,28 @@ def marked(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (hashes > 0) & (table[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
+def listed_runs(hashes: np.ndarray, least: int) -> pa.RecordBatch:
+    """A row for each range of hashes, with the different ones in it and how often each occurs, at most ``least`` times.
+
+    Lists take less than half the shuffle that a row for each hash would.
+    """
+    runs, n = np.unique(hashes.view(np.int64), return_counts=True)
+    ranges, first = np.unique(runs >> LISTED_BITS, return_index=True)
+    edges = pa.array(np.append(first, len(runs)), pa.int32())
+    lists = [pa.ListArray.from_arrays(edges, pa.array(v.astype(np.int32))) for v in (runs & ((1 << LISTED_BITS) - 1), np.minimum(n, least))]
+    return pa.RecordBatch.from_arrays([pa.array(ranges, pa.int32()), *lists], names=["range", "runs", "n"])
+
+
+def runs_of_range(lists: pa.Table, least: int) -> np.ndarray:
+    """The hashes of one range that occur ``least`` times in all of its lists together."""
+    listed, n = (np.concatenate([c.flatten().to_numpy() for c in lists[name].chunks]).astype(np.int64) for name in ("runs", "n"))
+    both = np.sort(listed << 32 | n)
+    runs = both >> 32
+    first = np.flatnonzero(np.diff(runs, prepend=-1))
+    often = np.add.reduceat(both & 0xFFFFFFFF, first) >= least
+    return runs[first][often] | lists["range"][0].as_py() << LISTED_BITS
+
+
 def frequent_runs(texts: DataFrame, least: int) -> np.ndarray:
     """A table of ``FILTER_BITS`` bits with a bit for each run of up to ``FILTER_WORDS`` words that occurs ``least`` times."""
     table = np.zeros(FILTER_BITS // 8, np.uint8)
@@ -111,11 +135,13 @@ def _frequent(texts: DataFrame, least: int, size: int, shorter: np.ndarray) -> n
             if size > 1:  # both runs that are one word shorter must be frequent
                 inner = marked(known.value, run_hashes(group, found, words, size - 1))
                 hashes = hashes[inner[:-1] & inner[1:]]
-            runs, n = np.unique(hashes[hashes > 0] & RUN_HASH, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(runs.view(np.int64)), pa.array(n, pa.int64())], names=["run", "n"])
+            yield listed_runs(hashes[hashes > 0] & RUN_HASH, least)
+
+    def add_up(lists: pa.Table) -> pa.Table:
+        return pa.table({"run": runs_of_range(lists, least)})
 
     bit = F.shiftrightunsigned("run", 1).bitwiseAND(FILTER_BITS - 1)
-    often = texts.mapInArrow(run, "run long, n long").groupBy("run").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    often = texts.mapInArrow(run, "range int, runs array<int>, n array<int>").groupBy("range").applyInArrow(add_up, "run long")
     numbers = (often.select(F.shiftright(bit, 6).alias("at"), bit.alias("bit"))
                .groupBy("at").agg(F.expr("bit_or(shiftleft(1L, cast(bit & 63 as int)))").alias("bits")).toArrow())
     table = np.zeros(FILTER_BITS // 64, np.int64)

@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import functions as F
 
 from petmart.llm import importance, phrases, urls
@@ -164,3 +165,13 @@ def test_long_texts_are_cut_between_pieces(monkeypatch):
     for group, rows in (("a", [texts[0], texts[2]]), ("b", [texts[1], texts[4]])):
         pieces = [[" ".join(p.split()) for p in " ".join(t).split(".") if p.strip()] for t in (found[group], rows)]
         assert pieces[0] == pieces[1]
+
+
+def test_frequent_hashes_are_found_from_lists():
+    random = np.random.default_rng(5)
+    drawn = random.choice(random.integers(1, 1 << 63, 3000, np.uint64) & phrases.RUN_HASH, 12_000)  # each about four times
+    blocks = [phrases.listed_runs(part, 5) for part in (drawn[:5000], drawn[5000:5001], drawn[5001:5001], drawn[5001:])]
+    assert max(b.num_rows for b in blocks) <= phrases.RANGES
+    lists = pa.Table.from_batches(blocks)
+    found = [phrases.runs_of_range(lists.filter(pc.equal(lists["range"], r)), 5).tolist() for r in set(lists["range"].to_pylist())]
+    assert sorted(sum(found, [])) == sorted(h for h, n in Counter(drawn.tolist()).items() if n >= 5)
