@@ -94,13 +94,16 @@ def start_star_build(deliveries: DataFrame, target: str, checkpoint: str, trigge
     """Load arriving files and merge them into the star in ``<target>/star``; read it with ``merge.merged_tables``.
 
     The query's checkpoint and ``target`` belong together: a micro-batch that was
-    merged before a stop is known by its number and not merged again.
+    merged before a stop is known by its number and not merged again. Merges run in
+    the caller's session, since Spark turns adaptive execution off in that of a stream.
     """
+    spark = deliveries.sparkSession
+
     def take_in(batch: DataFrame, batch_id: int) -> None:
         path = f"{target}/records/batch_id={batch_id}"
         batch.write.mode("overwrite").parquet(path)
-        good = exports.good_records(batch.sparkSession.read.parquet(path))
-        merge.merge_batch(batch.sparkSession, f"{target}/star", good, f"micro-batch {batch_id}")
+        good = exports.good_records(spark.read.parquet(path))
+        merge.merge_batch(spark, f"{target}/star", good, f"micro-batch {batch_id}")
 
     return _start(classified_stream(deliveries), take_in, checkpoint, trigger)
 
