@@ -134,7 +134,7 @@ def test_a_streamed_star_is_merged_with_adaptive_execution(spark, monkeypatch):
     base, seen = tempfile.mkdtemp(prefix="stream-"), []
     # made-up export text for the test
     rows = [("1.csv", datetime.datetime(2025, 1, 1), "id\n1" + "," * 49)]
-    spark.createDataFrame(rows, stream.DELIVERY_SCHEMA).write.parquet(f"{base}/landing/1")
+    spark.createDataFrame(rows, stream.DELIVERY_SCHEMA).coalesce(1).write.parquet(f"{base}/landing/1")
     monkeypatch.setattr(merge, "merge_batch", lambda session, _, good, __: seen.append((session.conf.get("spark.sql.adaptive.enabled"), good.count())))
     deliveries = stream.delivery_stream(spark, f"{base}/landing/*")
     stream.run_until_caught_up([stream.start_star_build(deliveries, f"{base}/out", f"{base}/ckpt")])
