@@ -107,6 +107,25 @@ def test_discovery_counts_large_keys_alike_and_clears_its_shuffles(spark, sf01):
     assert sorted(map(tuple, found.collect())) == sorted(map(tuple, entities.raw_entity_discovery(raw, task_rows=100).collect()))
 
 
+def test_discovery_scans_once_for_all_key_sizes_and_once_for_each_candidate(spark):
+    scanned = spark.sparkContext.accumulator(0)
+
+    def scan(batches):
+        for batch in batches:
+            scanned.add(batch.num_rows)
+            yield batch
+
+    rows = [(1, 7, None), (1, 7, None), (1, 8, None), (2, None, None), (None, 7, None), (None, None, None)]
+    columns = "sale_customer_id long, sale_seller_id long, sale_product_id long"
+    raw = spark.createDataFrame(rows, columns).mapInArrow(scan, columns)
+    keys = {"customers": ["sale_customer_id"], "sellers": ["sale_seller_id"], "products": ["sale_product_id"]}
+    found = {tuple(r)[:4] for r in entities.raw_entity_discovery(raw, keys).collect()}
+    assert found == {("customers", "sale_customer_id", 3, 3), ("customers", "sale_seller_id", 3, 2), ("customers", "sale_product_id", 0, 0),
+                     ("sellers", "sale_customer_id", 2, 2), ("sellers", "sale_seller_id", 3, 3), ("sellers", "sale_product_id", 0, 0),
+                     ("products", "sale_customer_id", 0, 0), ("products", "sale_seller_id", 0, 0), ("products", "sale_product_id", 0, 0)}
+    assert scanned.value == 4 * len(rows)
+
+
 def test_repeats_are_counted_from_two_numbers_a_row(spark, capsys):
     rows = [(None, "a", "x" * 999), ("a", None, "x" * 999), ("", "a", None), (None, "a", "x" * 999), (None, None, None)]
     counted = raw_quality.raw_duplicate_summary(spark.createDataFrame(rows, "a string, b string, c string"))
