@@ -9,6 +9,7 @@ from petmart.operators.lookup import attach_row
 from petmart.sources.tables import Star
 
 PRODUCTS_PER_BLOCK = 1000
+PAIRS_PER_TASK = 1_000_000  # about as many pairs of products are made in one task, which counts them in memory
 
 
 def purchases(star: Star) -> DataFrame:
@@ -24,9 +25,14 @@ def common_buyers(bought: DataFrame, block: int = PRODUCTS_PER_BLOCK) -> DataFra
 
     A customer's products are dealt into blocks of about ``block``, and each two
     blocks meet on their own. So a customer who bought everything is spread over
-    many tasks instead of holding up one.
+    many tasks instead of holding up one. There are as many tasks as the number of
+    pairs asks for. By the size of the purchases there would be too few, since a few
+    purchases make many pairs.
     """
-    sizes = bought.groupBy("customer_nk").agg(F.ceil(F.count(F.lit(1)) / block).alias("blocks"))
+    counted = bought.groupBy("customer_nk").agg(F.count(F.lit(1)).alias("n"))
+    pairs = counted.agg(F.expr("sum(n * (n - 1) div 2)")).first()[0] or 0
+    tasks = max(bought.sparkSession.sparkContext.defaultParallelism, pairs // PAIRS_PER_TASK + 1)
+    sizes = counted.select("customer_nk", F.ceil(F.col("n") / block).alias("blocks"))
     dealt = bought.join(sizes, "customer_nk").withColumn("own", F.pmod(F.xxhash64("product_key"), F.col("blocks")))
 
     def meets(low: Column, high: Column, product: str) -> DataFrame:
@@ -35,8 +41,9 @@ def common_buyers(bought: DataFrame, block: int = PRODUCTS_PER_BLOCK) -> DataFra
 
     left = meets(F.col("own"), F.col("blocks") - 1, "a").withColumnRenamed("own", "first").withColumnRenamed("partner", "second")
     right = meets(F.lit(0).cast("long"), F.col("own"), "b").withColumnRenamed("own", "second").withColumnRenamed("partner", "first")
-    pairs = left.join(right, ["customer_nk", "first", "second"]).where("first < second or a < b")
-    return (pairs.groupBy(F.least("a", "b").alias("product"), F.greatest("a", "b").alias("other"))
+    keys = ["customer_nk", "first", "second"]
+    met = left.repartition(tasks, *keys).join(right.repartition(tasks, *keys), keys).where("first < second or a < b")
+    return (met.groupBy(F.least("a", "b").alias("product"), F.greatest("a", "b").alias("other"))
             .agg(F.count(F.lit(1)).alias("common_buyers")))
 
 

@@ -34,6 +34,16 @@ def test_a_buyer_of_everything_is_spread_and_still_counted_exactly(spark):
         assert len(got) == len(want) and {(r.product, r.other): r.common_buyers for r in got} == want
 
 
+def test_pairs_are_made_in_as_many_tasks_as_their_number_asks_for(spark, monkeypatch, capsys):
+    monkeypatch.setattr(baskets, "PAIRS_PER_TASK", 10)
+    bought = spark.createDataFrame([(c, p) for c in (1, 2, None) for p in range(40)], "customer_nk long, product_key long")
+    pairs = baskets.common_buyers(bought)
+    assert pairs.count() == 780 and {r.common_buyers for r in pairs.collect()} == {2}  # rows without a customer have no common buyer
+    pairs.explain()
+    assert capsys.readouterr().out.count(f", {3 * 780 // 10 + 1}), REPARTITION_BY_NUM") >= 2
+    assert baskets.common_buyers(bought.limit(0)).count() == 0
+
+
 def test_also_bought_is_the_same_in_both_directions(spark, sf01):
     rows = {(r.product_key, r.other_product_key): (r.common_buyers, r.lift) for r in jobs.product_also_bought(spark, sf01).collect()}
     both = [(rows[k], rows[k[::-1]]) for k in rows if k[::-1] in rows]
